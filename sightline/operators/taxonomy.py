@@ -76,13 +76,14 @@ def vernacular(parsed: DataFrame) -> DataFrame:
     return parsed.select("scientificNameId", norwegian_name(F.col("doc.vernacularNames")).alias("norwegian_name"))
 
 
-def parent_names(parsed: DataFrame) -> DataFrame:
-    """Norwegian family and order names of each document, followed through its parent ids.
+def parent_names(parsed: DataFrame, of: DataFrame | None = None) -> DataFrame:
+    """Norwegian family and order names of each document (or of the documents in ``of``),
+    followed through its parent ids.
 
-    Two left self-joins of the (bounded) document table; a null or zero parent id
+    Two left joins to the (bounded, broadcast) name table; a null or zero parent id
     matches nothing.
     """
-    h = hierarchy(parsed)
+    h = hierarchy(parsed if of is None else of)
     names = bounded_broadcast(vernacular(parsed))
     fam = names.select(F.col("scientificNameId").alias("family_id"), F.col("norwegian_name").alias("FamilieNavn"))
     order = names.select(F.col("scientificNameId").alias("order_id"), F.col("norwegian_name").alias("OrdenNavn"))

@@ -1,15 +1,18 @@
-"""Session-level helpers: the shared staging folder, size-checked broadcasts and
-distributed row positions over a written, sorted table."""
+"""Session-level helpers: the shared checkpoint folder, size-checked broadcasts and
+distributed zero-based row positions."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Dimensions at or below this many rows are broadcast; larger ones use a shuffle join.
-BROADCAST_MAX_ROWS = 500_000
+BROADCAST_MAX_ROWS = 2_000_000
+
+# monotonically_increasing_id keeps the partition index above this bit.
+_PARTITION_SHIFT = 33
 
 
 def build_session(app_name: str = "sightline", master: str | None = None) -> SparkSession:
@@ -19,6 +22,7 @@ def build_session(app_name: str = "sightline", master: str | None = None) -> Spa
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
     )
     if master:
@@ -28,7 +32,7 @@ def build_session(app_name: str = "sightline", master: str | None = None) -> Spa
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``; staging tables go below it."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
     return path.rstrip("/")
@@ -46,41 +50,29 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
-def write_sorted(df: DataFrame, order: list, path: str) -> DataFrame:
-    """Write ``df`` range-partitioned and sorted by ``order`` as Parquet and read it back.
-
-    Files are numbered in sort order and rows inside a file keep it, so the written
-    table fixes the order for every later reader, whatever happens to executors.
-    """
-    df.orderBy(*order).write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def with_positions(written: DataFrame, name: str = "position") -> DataFrame:
-    """Zero-based row position of a table written by :func:`write_sorted`.
+def with_positions(df: DataFrame, order: list[Column | str], name: str = "position") -> DataFrame:
+    """Add a zero-based position in ``order`` (which must be a total order) to ``df``.
 
-    Each file's row count is summed into an offset (one row per file, so the
-    window over them is small); a row's position is its file offset plus its
-    row index in the file. Nothing passes through one task.
+    The table is range-partitioned and sorted by ``order`` and checkpointed to the
+    shared folder, so that its partitions and their row order are fixed even when
+    executors are lost and tasks rerun. A position is the row count of all earlier
+    partitions (one row per partition, so the running sum is tiny) plus the row's
+    index inside its own partition. No data passes through a single task.
     """
-    meta = written.select(
-        "*",
-        F.col("_metadata.file_name").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
-    )
-    task = F.regexp_extract("_file", r"^part-(\d+)", 1).cast("long")
-    part = F.coalesce(F.regexp_extract("_file", r"-c(\d+)\.", 1).try_cast("long"), F.lit(0))
-    files = (
-        meta.groupBy("_file").count()
-        .withColumn("_task", task).withColumn("_part", part)
-        .withColumn("_offset", F.sum("count").over(
-            Window.orderBy("_task", "_part", "_file").rowsBetween(Window.unboundedPreceding, -1)))
-        .select("_file", F.coalesce("_offset", F.lit(0)).alias("_offset"))
+    shared_dir(df.sparkSession)
+    ordered = df.orderBy(*order).checkpoint(eager=True)
+    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
+    part = F.shiftright(F.col("_mid"), _PARTITION_SHIFT)
+    offsets = (
+        tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_offset", F.coalesce(
+            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .select("_part", "_offset")
     )
-    n_files = len(written.inputFiles())
-    files = F.broadcast(files) if n_files <= BROADCAST_MAX_ROWS else files
+    mask = (1 << _PARTITION_SHIFT) - 1
     return (
-        meta.join(files, "_file")
-        .withColumn(name, (F.col("_offset") + F.col("_row")).cast("long"))
-        .drop("_file", "_row", "_offset")
+        tagged.withColumn("_part", part)
+        .join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(mask))).cast("long"))
+        .drop("_part", "_offset", "_mid")
     )
