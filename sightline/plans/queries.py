@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.columns import individual_count
-from sightline.operators import quality, ranking, reports, seasonal
+from sightline.operators import density, quality, ranking, reports, seasonal, spatial
 from sightline.operators.cleaning import missing_names as _missing_names
 from sightline.operators.cleaning import backfill_names, missing_names_order, priority_key
 from sightline.operators.conservation import criteria_join, criteria_summary, normalize_criteria, redlist_value
@@ -23,6 +23,7 @@ from sightline.operators.taxonomy import (
 )
 from sightline.plans.enrich import DEFAULT_FILTER_YEAR, enriched, with_taxonomy
 from sightline.session import with_positions
+from sightline.sources import polygons as polygon_source
 from sightline.sources import tables
 
 
@@ -289,3 +290,103 @@ def management_markers(spark: SparkSession, folder: str) -> DataFrame:
 def map_points_layer(spark: SparkSession, folder: str, colour_by: str = "Verdi_M1941") -> DataFrame:
     """Positioned clean rows with a colour class and draw order."""
     return reports.map_points(clean_table(spark, folder), colour_by)
+
+
+# --- spatial -----------------------------------------------------------------------------------
+
+# A lasso drawn over the mapped area, in (longitude, latitude) degrees.
+DEFAULT_REGION = [(14.5, 68.6), (16.5, 68.55), (17.2, 68.9), (15.8, 69.1), (14.3, 68.95)]
+
+POLYGON_COLUMNS = ["OBJECTID", "ecotype", "geometry_type", "parts", "rings", "vertices",
+                   "xmin", "ymin", "xmax", "ymax"]
+
+
+def point_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """UTM easting and northing of every export row whose geometry is a WKT point."""
+    return spatial.point_coordinates(tables.observations(spark, folder))
+
+
+def buffered_bbox(spark: SparkSession, folder: str) -> DataFrame:
+    """The search envelope: the points' extent grown by a tenth of its span, and its area."""
+    return spatial.buffered_bbox(spatial.readable_points(tables.observations(spark, folder)))
+
+
+def utm_to_lonlat(spark: SparkSession, folder: str) -> DataFrame:
+    """WGS84 longitude and latitude of every UTM zone 33N observation point."""
+    return spatial.lonlat(spatial.readable_points(tables.observations(spark, folder)))
+
+
+def bbox_outline(spark: SparkSession, folder: str) -> DataFrame:
+    """The search envelope as a closed ring in degrees, with its centre."""
+    return spatial.bbox_outline(buffered_bbox(spark, folder))
+
+
+def ecosystem_polygons(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per stored ecosystem feature with its shape sizes and bounds."""
+    return polygon_source.polygons(tables.ecosystem_pages(spark, folder)).select(*POLYGON_COLUMNS)
+
+
+def page_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the stored pages hold every feature the service reported."""
+    pages = tables.ecosystem_pages(spark, folder)
+    return quality.page_completeness(polygon_source.page_features(pages), pages)
+
+
+def envelope_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored ecosystem features that intersect the observations' search envelope."""
+    polys = polygon_source.polygons(tables.ecosystem_pages(spark, folder))
+    return spatial.envelope_filter(polys, buffered_bbox(spark, folder))
+
+
+def ecosystem_overlay(spark: SparkSession, folder: str, ecotypes: Iterable[int] = (4,)) -> DataFrame:
+    """Pairs of observation rows and the ecosystem polygons of chosen ecotypes that contain them."""
+    polys = polygon_source.polygons(tables.ecosystem_pages(spark, folder))
+    points = spatial.readable_points(tables.observations(spark, folder))
+    return spatial.overlay(points, polys, ecotypes)
+
+
+def ecosystem_species_report(spark: SparkSession, folder: str, ecotypes: Iterable[int] = (4,)) -> DataFrame:
+    """Species totals within chosen ecosystem types, once per point and polygon pair."""
+    polys = polygon_source.polygons(tables.ecosystem_pages(spark, folder))
+    points = spatial.readable_points(clean_table(spark, folder), carry=["Navn", "Antall"])
+    pairs = spatial.overlay(points, polys, ecotypes, carry=["Navn", "Antall"])
+    return pairs.groupBy("ecosystem_type", "Navn").agg(
+        F.count(F.lit(1)).alias("pairs"), F.coalesce(F.sum("Antall"), F.lit(0)).cast("long").alias("individuals"))
+
+
+def region_selection(spark: SparkSession, folder: str,
+                     region: Sequence[tuple[float, float]] = tuple(DEFAULT_REGION)) -> DataFrame:
+    """Clean rows whose position lies inside a lasso polygon given in degrees."""
+    clean = clean_table(spark, folder).select("export_row", "Navn", "latitude", "longitude")
+    return spatial.region_select(clean, list(region))
+
+
+def web_mercator(spark: SparkSession, folder: str) -> DataFrame:
+    """Web Mercator metres of every clean row with a position."""
+    return density.mercator_points(clean_table(spark, folder))
+
+
+def density_raster(spark: SparkSession, folder: str, width: int = 900, height: int = 700) -> DataFrame:
+    """Clean rows per pixel of a grid over their Web Mercator extent."""
+    return density.density_raster(web_mercator(spark, folder), width, height)
+
+
+def density_spread(spark: SparkSession, folder: str, max_px: int = 10, threshold: float = 0.95) -> DataFrame:
+    """The raster with sparse pixels spread over a disc until neighbour density passes a threshold."""
+    return density.density_spread(density_raster(spark, folder), max_px, threshold)
+
+
+def density_equalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Histogram-equalised intensity of each non-empty pixel."""
+    return density.density_equalize(density_raster(spark, folder))
+
+
+def heat_map(spark: SparkSession, folder: str, max_px: int = 10, threshold: float = 0.95) -> DataFrame:
+    """Heat map: raster counts, spread over sparse pixels, then equalised to intensities."""
+    spread = density.density_spread(density_raster(spark, folder), max_px, threshold)
+    return density.density_equalize(spread)
+
+
+def hexbin_density(spark: SparkSession, folder: str, mode: str = "count") -> DataFrame:
+    """Rows or summed individuals per hexagon of a 15-across grid."""
+    return density.hexbin(clean_table(spark, folder), mode)

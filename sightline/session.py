@@ -3,6 +3,7 @@ distributed zero-based row positions."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,10 +32,19 @@ def build_session(app_name: str = "sightline", master: str | None = None) -> Spa
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``; staging tables go below it."""
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster-wide folder named by ``spark.checkpoint.dir``; staging tables go below it.
+
+    On a cluster the setting is required. A ``local[...]`` session runs every executor
+    on one machine, so there a fresh folder of that machine is taken when it is unset.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and sc.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="sightline-checkpoint-")
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
@@ -43,6 +53,16 @@ def staging_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/sightline/{name}-{uuid.uuid4().hex}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, cutting its lineage.
+
+    Used for small intermediate results (a raster, a ranking) that several later
+    steps read, so that they are computed once and survive lost executors.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only after counting it; larger tables are left to a shuffle join."""
     if df.count() <= max_rows:
