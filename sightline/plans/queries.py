@@ -22,7 +22,8 @@ from sightline.operators.taxonomy import (
     hierarchy, parse_documents, parent_names, snapshot_delta, taxonomy_lookup, unresolved_lookups, vernacular,
 )
 from sightline.plans.enrich import DEFAULT_FILTER_YEAR, enriched, with_taxonomy
-from sightline.session import with_positions
+from sightline.session import staging_path, with_positions
+from sightline.sources import export as export_source
 from sightline.sources import polygons as polygon_source
 from sightline.sources import tables
 
@@ -195,6 +196,17 @@ def species_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.species_report(clean_table(spark, folder))
 
 
+def report_export_tsv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the species report as tab-separated text (header, no index) and return its rows.
+
+    ``output`` defaults to a fresh folder below the shared checkpoint folder.
+    """
+    report = reports.species_report(clean_table(spark, folder))
+    columns = [c for c in report.columns if c != "position"]
+    export_source.write_tsv(report, output or staging_path(spark, "species-report"), [F.col("position")], columns)
+    return report.select(*columns)
+
+
 def dataset_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Totals and species counts by red-list status and management flags."""
     return reports.dataset_overview(clean_table(spark, folder))
