@@ -111,7 +111,7 @@ def spread_radius(raster: DataFrame, max_px: int = 10, threshold: float = 0.95)
     ]).alias("share"))
     passing = F.filter(F.sequence(F.lit(1), F.lit(max_px)),
                        lambda r: F.element_at(F.col("share"), r) > F.lit(threshold))
-    radius = F.coalesce(F.element_at(passing, 1) - 1, F.lit(max_px)).cast("int")
+    radius = F.coalesce(F.try_element_at(passing, F.lit(1)) - 1, F.lit(max_px)).cast("int")
     return int(shares.select(radius).first()[0])
 
 
