@@ -48,7 +48,7 @@ def backfill_names(observations: DataFrame, name_fixes: DataFrame, name_col: str
     )
     has_mapping = name_fixes.select(F.lit(1)).limit(1).exists()
     joined = observations.join(
-        bounded_broadcast(one_per_art.withColumnRenamed("Art", "_art")),
+        bounded_broadcast(one_per_art.withColumnRenamed("Art", "_art"), bound=name_fixes),
         F.col(species_col) == F.col("_art"), "left",
     )
     orig = F.col(name_col)

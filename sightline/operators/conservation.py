@@ -67,9 +67,11 @@ def criteria_join(observations: DataFrame, criteria: DataFrame,
     norm = normalize_criteria(criteria)
     cols = ["verdi_m1941_nasjonal", *vocab.CRITERIA_TABLE_ORDER]
     by_id = bounded_broadcast(_one_per_key(norm, "id").select(
-        F.col("id").alias("_cid"), F.lit(True).alias("_hit_id"), *[F.col(c).alias(f"_i_{c}") for c in cols]))
+        F.col("id").alias("_cid"), F.lit(True).alias("_hit_id"), *[F.col(c).alias(f"_i_{c}") for c in cols]),
+        bound=criteria)
     by_name = bounded_broadcast(_one_per_key(norm, "name").select(
-        F.col("name").alias("_cname"), F.lit(True).alias("_hit_name"), *[F.col(c).alias(f"_n_{c}") for c in cols]))
+        F.col("name").alias("_cname"), F.lit(True).alias("_hit_name"), *[F.col(c).alias(f"_n_{c}") for c in cols]),
+        bound=criteria)
     joined = (
         observations
         .withColumn("_cid", species_id(F.col(id_col)))

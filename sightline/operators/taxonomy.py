@@ -35,7 +35,10 @@ DOCUMENT = T.StructType([
 
 
 def parse_documents(payloads: DataFrame) -> DataFrame:
-    """Parse the body of every stored document; adds ``doc`` and ``empty`` (no keys at all)."""
+    """Parse the body of every stored document; adds ``doc`` and ``empty`` (no keys at all).
+
+    The parsed table has one row per stored document, as many as ``payloads``.
+    """
     return payloads.select(
         "scientificNameId",
         F.from_json("body", DOCUMENT).alias("doc"),
@@ -84,7 +87,7 @@ def parent_names(parsed: DataFrame, of: DataFrame | None = None) -> DataFrame:
     matches nothing.
     """
     h = hierarchy(parsed if of is None else of)
-    names = bounded_broadcast(vernacular(parsed))
+    names = bounded_broadcast(vernacular(parsed), bound=parsed)
     fam = names.select(F.col("scientificNameId").alias("family_id"), F.col("norwegian_name").alias("FamilieNavn"))
     order = names.select(F.col("scientificNameId").alias("order_id"), F.col("norwegian_name").alias("OrdenNavn"))
     fam_key = F.when(F.col("family_id") != 0, F.col("family_id"))
@@ -124,7 +127,8 @@ def enrich_taxonomy(observations: DataFrame, payloads: DataFrame, id_col: str =
     """
     dim = bounded_broadcast(
         taxonomy_dimension(payloads).select(
-            F.col("scientificNameId").alias("_tid"), *vocab.RANKS, "FamilieNavn", "OrdenNavn"))
+            F.col("scientificNameId").alias("_tid"), *vocab.RANKS, "FamilieNavn", "OrdenNavn"),
+        bound=payloads)
     return (
         observations.withColumn("_tid", species_id(F.col(id_col)))
         .join(dim, "_tid", "left").drop("_tid")
@@ -140,7 +144,7 @@ def unresolved_lookups(observations: DataFrame, payloads: DataFrame) -> DataFram
     usable = parsed.where(~F.col("empty")).select("scientificNameId")
     species = export_species_ids(observations)
     h = hierarchy(parsed.where(~F.col("empty")))
-    with_doc = species.join(bounded_broadcast(h), "scientificNameId", "inner")
+    with_doc = species.join(bounded_broadcast(h, bound=payloads), "scientificNameId", "inner")
     wanted = (
         species.select(F.lit("species").alias("role"), "scientificNameId", F.col("scientificNameId").alias("_by"))
         .unionByName(with_doc.select(F.lit("family").alias("role"), F.col("family_id").alias("scientificNameId"),
@@ -150,7 +154,7 @@ def unresolved_lookups(observations: DataFrame, payloads: DataFrame) -> DataFram
         .where(F.col("scientificNameId").isNotNull() & (F.col("scientificNameId") != 0))
     )
     return (
-        wanted.join(bounded_broadcast(usable), "scientificNameId", "left_anti")
+        wanted.join(bounded_broadcast(usable, bound=payloads), "scientificNameId", "left_anti")
         .groupBy("role", "scientificNameId").agg(F.count_distinct("_by").alias("wanted_by"))
     )
 
@@ -162,10 +166,10 @@ def snapshot_delta(observations: DataFrame, payloads: DataFrame) -> DataFrame:
     stored = payloads.select("scientificNameId").distinct()
     h = hierarchy(parse_documents(payloads))
     parents = (
-        species.join(bounded_broadcast(h), "scientificNameId", "inner")
+        species.join(bounded_broadcast(h, bound=payloads), "scientificNameId", "inner")
         .select(F.explode(F.array("family_id", "order_id")).alias("scientificNameId"))
         .where(F.col("scientificNameId").isNotNull() & (F.col("scientificNameId") != 0)).distinct()
         .join(species, "scientificNameId", "left_anti")
     )
     wanted = species.withColumn("role", F.lit("species")).unionByName(parents.withColumn("role", F.lit("parent")))
-    return wanted.join(bounded_broadcast(stored), "scientificNameId", "left_anti")
+    return wanted.join(bounded_broadcast(stored, bound=payloads), "scientificNameId", "left_anti")

@@ -63,9 +63,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it; larger tables are left to a shuffle join."""
-    if df.count() <= max_rows:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:
+    """Broadcast ``df`` only after checking its size; larger tables are left to a shuffle join.
+
+    ``bound`` is an optional stored table with at least as many rows as ``df`` (for
+    example the raw table a dimension is derived from); counting it reads only file
+    metadata, where counting ``df`` would run its whole plan.
+    """
+    if (bound if bound is not None else df).count() <= max_rows:
         return F.broadcast(df)
     return df
 
