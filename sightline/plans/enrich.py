@@ -67,6 +67,28 @@ class EnrichmentResult:
     summary: Row
 
 
+def validate_inputs(observations: DataFrame, payloads: DataFrame, name_fixes: DataFrame,
+                    filter_year: int = DEFAULT_FILTER_YEAR) -> Row:
+    """Run the enrichment's checks; return the date-filter audit or raise ``ContractError``.
+
+    The input contract is checked before any lookup; when dated rows remain, at least one
+    must carry a valid species id, no scientific name may have two (family, order) pairs,
+    and the supplied name mapping must cover every species without a name.
+    """
+    quality.raise_if_rows(quality.input_contract(observations), "input contract violated")
+    audit = quality.date_filter_audit(observations, filter_year).first()
+    if audit["kept"] == 0:
+        return audit
+    kept = quality.kept_rows(observations, filter_year)
+    if kept.where(species_id(F.col("validScientificNameId")).isNotNull()).isEmpty():
+        raise quality.ContractError("no valid species id among the dated rows")
+    taxed = with_taxonomy(observations, payloads, filter_year)
+    quality.raise_if_rows(quality.taxonomy_conflicts(taxed), "scientific names with several (family, order) pairs")
+    quality.raise_if_rows(quality.name_mapping_check(missing_names(taxed), name_fixes),
+                          "name mapping is not usable")
+    return audit
+
+
 def run_enrichment(observations: DataFrame, payloads: DataFrame, criteria: DataFrame, name_fixes: DataFrame,
                    output: str, filter_year: int = DEFAULT_FILTER_YEAR) -> EnrichmentResult:
     """Validate, enrich and write the clean table as Parquet in priority order.
@@ -77,20 +99,12 @@ def run_enrichment(observations: DataFrame, payloads: DataFrame, criteria: DataF
     clean table.
     """
     spark = observations.sparkSession
-    quality.raise_if_rows(quality.input_contract(observations), "input contract violated")
-    audit = quality.date_filter_audit(observations, filter_year).first()
+    audit = validate_inputs(observations, payloads, name_fixes, filter_year)
     if audit["kept"] == 0:
         spark.createDataFrame([], clean_schema()).write.mode("errorifexists").parquet(output)
         table = spark.read.parquet(output)
         summary = Row(rows=0, columns=29, species=0, no_criteria_match=0)
         return EnrichmentResult(output, table, audit, summary)
-    kept = quality.kept_rows(observations, filter_year)
-    if kept.where(species_id(F.col("validScientificNameId")).isNotNull()).isEmpty():
-        raise quality.ContractError("no valid species id among the dated rows")
-    taxed = with_taxonomy(observations, payloads, filter_year)
-    quality.raise_if_rows(quality.taxonomy_conflicts(taxed), "scientific names with several (family, order) pairs")
-    quality.raise_if_rows(quality.name_mapping_check(missing_names(taxed), name_fixes),
-                          "name mapping is not usable")
     plan = enriched(observations, payloads, criteria, name_fixes, filter_year, keep_national=True)
     # Metrics are gathered while the rows are written, above the sort, so they see each row once.
     metrics = Observation("run_summary")

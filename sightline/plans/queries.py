@@ -21,7 +21,7 @@ from sightline.operators.conservation import criteria_join, criteria_summary, no
 from sightline.operators.taxonomy import (
     hierarchy, parse_documents, parent_names, snapshot_delta, taxonomy_lookup, unresolved_lookups, vernacular,
 )
-from sightline.plans.enrich import DEFAULT_FILTER_YEAR, enriched, with_taxonomy
+from sightline.plans.enrich import DEFAULT_FILTER_YEAR, enriched, validate_inputs, with_taxonomy
 from sightline.session import staging_path, with_positions
 from sightline.sources import export as export_source
 from sightline.sources import polygons as polygon_source
@@ -169,8 +169,13 @@ def individual_count_value(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_observations(spark: SparkSession, folder: str, filter_year: int = DEFAULT_FILTER_YEAR) -> DataFrame:
-    """The clean table (rows only; the job in :mod:`sightline.plans.enrich` also checks and writes it)."""
-    return clean_table(spark, folder, filter_year)
+    """The clean table after the enrichment checks (raises ``ContractError`` when one fails).
+
+    :func:`sightline.plans.enrich.run_enrichment` runs the same checks and also writes the table.
+    """
+    obs, payloads, criteria, names = _inputs(spark, folder)
+    validate_inputs(obs, payloads, names, filter_year)
+    return enriched(obs, payloads, criteria, names, filter_year=filter_year)
 
 
 def priority_sort(spark: SparkSession, folder: str) -> DataFrame:
