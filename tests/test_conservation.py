@@ -38,6 +38,7 @@ def test_normalize_replaces_dash_and_maps_flags(spark):
 
 
 def test_id_match_beats_name_match_and_nulls_never_match(spark):
+    # Made-up criteria and observation rows covering each match case.
     crit = spark.createDataFrame([
         criteria_row(10, "Other name", "Ingen"),
         criteria_row(None, "Name only", "Stor verdi", kriterium_prioriterte_arter=1),

@@ -1,4 +1,4 @@
-"""Geometry expressions against closed-form answers and a brute-force reference."""
+"""Geometry expressions against closed-form answers and a plain brute-force test."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ def square(x0, y0, x1, y1):
 
 
 def brute_covers(parts, px, py):
-    """Reference test written plainly: on an edge, or inside by ray casting."""
+    """The same test written plainly: on an edge, or inside by ray casting."""
     for rings in parts:
         edges = [(r[i], r[i + 1]) for r in rings for i in range(len(r) - 1)]
         for (x1, y1), (x2, y2) in edges:

@@ -79,6 +79,7 @@ def test_enrichment_job_stops_on_blank_mapping(spark, data_root, scratch):
 def test_csv_ingest_numbers_rows_in_file_order(spark, scratch):
     src = os.path.join(scratch, "export")
     os.makedirs(src)
+    # Made-up export rows: padded text, a tab, an embedded comma and NA as a category.
     rows = [("LC", "1", "ærfugl", " padded "), ("NA", "", "", None), ("EN", "x", "b,c", "tab\t")]
     for i, part in enumerate([rows[:2], rows[2:]]):
         with open(os.path.join(src, f"part-{i}.csv"), "w", newline="", encoding="utf-8") as fh:
