@@ -29,14 +29,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """The document with the smallest id of each group of near duplicates. Documents without an id stay."""
     found = near_duplicates(docs)
     ids = staged(found.groupBy("id").agg(F.max(F.col("id") == F.col("component")).alias("first"), F.count(F.lit(1)).alias("n")), "group-members")
-    kept = docs.join(ids.where(~F.col("first")).select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    # A table of its own, so that Spark knows its size and moves the texts only if it is large.
+    others = staged(ids.where(~F.col("first")).select(F.col("id").alias("doc_id")), "later-members")
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
     # Ids are unique as a rule; only where some aren't do repeated rows need a pass of their own.
     return kept.dropDuplicates(["doc_id", "text"]) if ids.where("n > 1").head(1) else kept
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    found = leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    found = staged(leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct(), "leaking-documents")
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 

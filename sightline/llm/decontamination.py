@@ -4,7 +4,9 @@ A seed is the hash of the words at fixed positions of a window; the other positi
 ignored. The two masks share no position, so any single substitution within a window leaves
 one seed whole. Seeds of all windows of the documents are joined with those of the benchmark.
 A hit fixes how the two texts line up; there their words are compared one by one, and the
-passage counts as leaked when a stretch of ``STRETCH`` words agrees in four of five.
+passage counts as leaked when a stretch of ``STRETCH`` words agrees in four of five. All this
+happens where a document is read, so its text is never shuffled; a benchmark too large to send
+to every executor is taken in blocks.
 
 Defined cases: words are runs of letters and digits, lower-cased. Null and empty texts, and
 items shorter than a window, match nothing. Repeated documents are each reported once per item.
@@ -12,18 +14,19 @@ items shorter than a window, match nothing. Repeated documents are each reported
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.llm.common import bound, staged
-from sightline.session import bounded_broadcast
 from sightline.sources.tables import read_table
 
 MASKS = ((0, 1, 3, 6, 8), (2, 4, 5, 7, 9))
 SPAN = 10
 STRETCH = 13
 SIMILARITY = 0.8
-# Benchmark seeds sent to every executor at most; a larger benchmark is joined by shuffling.
+# Benchmark seeds sent to every executor at once; a larger benchmark takes one pass per so many.
 BROADCAST_SEEDS = 1_000_000
 
 
@@ -33,11 +36,12 @@ def words(text: Column) -> Column:
 
 
 def seeds(texts: DataFrame, key: str) -> DataFrame:
-    """``(key, at, seed)`` for every window and mask of the column ``text``."""
+    """``(key, h, at, seed)`` for every window and mask of the column ``text``; ``h`` holds the hashes
+    of all its words."""
     hashed = texts.select(key, F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("h")).where(F.size("h") >= SPAN)
     windows = hashed.select(key, "h", F.explode(F.sequence(F.lit(0), F.size("h") - SPAN)).alias("at"))
     masked = [F.xxhash64(F.lit(i), *(F.get("h", F.col("at") + p) for p in mask)) for i, mask in enumerate(MASKS)]
-    return windows.select(key, "at", F.explode(F.array(*masked)).alias("seed"))
+    return windows.select(key, "h", "at", F.explode(F.array(*masked)).alias("seed"))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id",
@@ -46,14 +50,17 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_co
     the document (``doc_word``), its words, how many agree, and the best stretch's agreement."""
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).alias("item"), F.col(text_col).alias("text"))
-    known = bounded_broadcast(staged(seeds(items, "item").withColumnRenamed("at", "item_at").distinct(), "benchmark-seeds"),
-                              BROADCAST_SEEDS)
-    lined_up = staged(seeds(texts, "doc").join(known, "seed")
-                      .select("doc", "item", (F.col("at") - F.col("item_at")).alias("doc_word")).distinct(), "line-ups")
-    both = (lined_up.join(items.select("item", words(F.col("text")).alias("b")), "item").join(texts, "doc")
-            .select("doc", "item", "doc_word", F.size("b").alias("item_words"),
-                    bound(words(F.col("text")), _agreement).alias("same")))
-    compared = both.select("doc", "item", F.struct(
+    known = staged(seeds(items, "item").select("item", F.col("h").alias("b"), F.col("at").alias("item_at"), "seed").distinct(),
+                   "benchmark-seeds")
+    blocks = max(1, -(-known.count() // BROADCAST_SEEDS))
+    found = []
+    for block in range(blocks):
+        own = known.where(F.pmod(F.xxhash64("item", "b"), F.lit(blocks)) == block)
+        hits = seeds(texts, "doc").join(F.broadcast(own.select("seed", "item", "item_at")), "seed")
+        lined_up = hits.select("doc", "item", "h", (F.col("at") - F.col("item_at")).alias("doc_word"))
+        both = lined_up.join(F.broadcast(own.select("item", "b").distinct()), "item")
+        found.append(both.select("doc", "item", "doc_word", F.size("b").alias("item_words"), _agreement(F.col("h")).alias("same")))
+    compared = reduce(DataFrame.unionByName, found).select("doc", "item", F.struct(
         _total(F.col("same")).alias("agreeing_words"), bound(F.col("same"), _best_stretch).alias("similarity"),
         "doc_word", "item_words").alias("found")).where(F.col("found.similarity") >= SIMILARITY)
     return (compared.groupBy("doc", "item").agg(F.max("found").alias("best"))
