@@ -37,12 +37,12 @@ EXCHANGED = 512
 CLASSES = 24
 SWEEPS = 12
 # Distinct words that a task counts before it hands them on.
-HELD = 400_000
+HELD = 150_000
 # Unseen events count as half a sighting; a class's own frequency weighs as much as this many transitions.
 SMOOTHING = 0.5
 BACKOFF = 20.0
 # Documents turned into numbers at once.
-ROWS = 1000
+ROWS = 250
 
 
 def split_words(text: bytes | None) -> list[bytes]:
