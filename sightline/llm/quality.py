@@ -108,6 +108,8 @@ def estimate_prior(good: np.ndarray, any_: np.ndarray) -> float:
 
 def fit(good: np.ndarray, any_: np.ndarray) -> QualityModel:
     """The classifier of the features of trusted positives and of unlabelled texts."""
+    shuffled = np.random.default_rng(0)
+    good, any_ = shuffled.permutation(good), shuffled.permutation(any_)
     both = np.concatenate([good, any_])
     mean, scale = both.mean(0), both.std(0) + 1e-3
     good, any_ = (good - mean) / scale, (any_ - mean) / scale

@@ -33,6 +33,8 @@ from sightline.sources.tables import read_table
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 # Compressed bytes after which a task begins the next archive, and that one read covers.
 ARCHIVE_BYTES, RANGE_BYTES = 256 << 20, 4 << 20
+RANGES_PER_TASK = 4
+LEVEL = 3  # of the records' compression
 DATE = "2000-01-01T00:00:00Z"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -72,7 +74,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
             with system.open_output_stream(path) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as archive:
                 with archive.open(RECORDS, "w", force_zip64=True) as member:
                     while following and at < ARCHIVE_BYTES:
-                        data = gzip.compress(record(*following), 6, mtime=0)
+                        data = gzip.compress(record(*following), LEVEL, mtime=0)
                         member.write(data)
                         index.append(f"{quote(following[1] or '')} {DATE} {json.dumps({'offset': at, 'length': len(data), 'digest': following[3]})}\n")
                         at += len(data)
@@ -163,8 +165,10 @@ def read_archives(archives: DataFrame) -> DataFrame:
                              int(http.rpartition(b"Content-Length: ")[2]), number(fields.get("WARC-Refers-To")), payload if kind == "response" else None))
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)], names=_NAMES)
 
-    planned = archives.select("path").mapInArrow(ranges, "path string, at long, length long")
-    return planned.repartition("path", "at").mapInArrow(
+    planned = staged(archives.select("path").mapInArrow(ranges, "path string, at long, length long"), "record-ranges")
+    # A fixed number of tasks: by the few bytes of this table Spark would give all ranges to one.
+    tasks = -(-planned.count() // RANGES_PER_TASK) or 1
+    return planned.repartition(tasks, "path", "at").mapInArrow(
         records, "page long, url string, record_type string, payload_digest string, payload_bytes long, refers_to long, payload binary")
 
 
