@@ -16,6 +16,7 @@ from sightline.functions import vocab
 # Unicode white space, including tabs and no-break spaces.
 _BLANK = r"(?U)^\s*$"
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
+_COUNT = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
 _PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 
 
@@ -58,17 +59,13 @@ def individual_count(c: Column) -> Column:
     """Number of individuals: null gives 1, the text before '/' is read with a decimal comma or
     point and truncated toward zero. Text that is no number fails the job."""
     head = F.translate(F.substring_index(c, "/", 1), ",", ".")
-    parsed = head.try_cast("double")
-    checked = F.when(c.isNotNull() & (parsed.isNull() | F.isnan(parsed)),
+    # Spark also casts text such as '7d' or 'Infinity', which is no count.
+    parsed = F.when(head.rlike(_COUNT), head.try_cast("double"))
+    checked = F.when(c.isNotNull() & parsed.isNull(),
                      F.raise_error(F.concat(F.lit("unreadable individualCount: "), c))).otherwise(parsed)
     return F.when(c.isNull(), F.lit(1).cast("long")).otherwise(checked.cast("long"))
 
 
-def lenient_count(c: Column) -> Column:
-    """An integer count, 1 when null or unreadable."""
-    return F.coalesce(c.try_cast("long"), F.lit(1).cast("long"))
-
-
 def common_date(d: Column) -> Column:
     """The same month and day in the leap year 2024, so 29 February keeps its own day."""
     return F.make_date(F.lit(2024), F.month(d), F.dayofmonth(d))

@@ -28,15 +28,14 @@ WEB_MERCATOR_R = 6378137.0
 EDGE = T.StructType([T.StructField(n, T.DoubleType()) for n in ("x1", "y1", "x2", "y2")])
 PARTS = T.ArrayType(T.ArrayType(EDGE))
 
-_NUMBER = r"([-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)"
-_POINT = r"^POINT \(\s*" + _NUMBER + r"\s+" + _NUMBER
+_NUMBER = r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
+_POINT = r"^POINT \(\s*([^\s()]+)(?:\s+([^\s()]+))?"
 
 
 def point_xy(wkt: Column) -> tuple[Column, Column]:
     """x and y of a WKT ``POINT (x y)``; each null when it cannot be read."""
-    x = F.regexp_extract(wkt, _POINT, 1)
-    y = F.regexp_extract(wkt, _POINT, 2)
-    return F.nullif(x, F.lit("")).try_cast("double"), F.nullif(y, F.lit("")).try_cast("double")
+    x, y = (F.regexp_extract(wkt, _POINT, i) for i in (1, 2))
+    return F.when(x.rlike(_NUMBER), x.try_cast("double")), F.when(y.rlike(_NUMBER), y.try_cast("double"))
 
 
 def _inverse_series(n: float) -> tuple[float, list[float], list[float]]:

@@ -97,3 +97,20 @@ def criteria_summary(flags: list[str] | None = None) -> Column:
     listed = [F.when(F.col(c) == F.lit("Ja"), F.lit(label)) for c, label, _ in vocab.CRITERIA
               if flags is None or c in flags]
     return F.coalesce(F.nullif(F.concat_ws(", ", *listed), F.lit("")), F.lit("Nei"))
+
+
+def criteria_conflicts(observations: DataFrame, criteria: DataFrame) -> DataFrame:
+    """Criteria rows whose id and name point at different species, with the observations of either match."""
+    seen = observations.groupBy(species_id(F.col("validScientificNameId")).alias("id"), F.col("validScientificName").alias("name")).agg(
+        F.count(F.lit(1)).alias("n"))
+    keys = ["vitenskapelig_navn_id", "vitenskapelig_navn"]
+    rows = criteria.select(*keys).dropna().distinct()
+
+    def matched(on: str, key: str, other: str, other_key: str, name: str) -> DataFrame:
+        differs = F.coalesce(F.col(other) != F.col(other_key), F.lit(False))
+        return rows.join(seen, F.col(on) == F.col(key)).groupBy(*keys).agg(F.sum("n").alias(name), F.max(differs).alias(f"{name}_differs"))
+
+    both = (rows.join(matched("id", keys[0], "name", keys[1], "rows_by_id"), keys, "left")
+            .join(matched("name", keys[1], "id", keys[0], "rows_by_name"), keys, "left"))
+    count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return both.where("rows_by_id_differs or rows_by_name_differs").select(*keys, count("rows_by_id"), count("rows_by_name"))

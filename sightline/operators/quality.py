@@ -7,7 +7,7 @@ to the Spark driver, and only by the job that raises.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,17 +76,14 @@ def criteria_contract(criteria: DataFrame) -> DataFrame:
     bad_flag = F.lit(False)
     for c in flags:
         bad_flag = bad_flag | F.coalesce(F.col(c) != 1, F.lit(False))
-    # The criteria table is a small dimension, so per-key windows are cheap.
-    id_counts = F.count(F.lit(1)).over(Window.partitionBy("vitenskapelig_navn_id"))
-    name_counts = F.count(F.lit(1)).over(Window.partitionBy("vitenskapelig_navn"))
-    tagged = criteria.select(
-        (F.col("vitenskapelig_navn_id").isNotNull() & (id_counts > 1)).alias("duplicate_id"),
-        (F.col("vitenskapelig_navn").isNotNull() & (name_counts > 1)).alias("duplicate_name"),
-        F.col("forvaltningsverdi").isNull().alias("null_value"),
-        bad_flag.alias("bad_flag"),
-    )
+    def repeated(column: str) -> DataFrame:
+        """Rows whose non-null value of ``column`` occurs more than once."""
+        counts = criteria.where(F.col(column).isNotNull()).groupBy(column).count().where("count > 1")
+        return counts.agg(F.coalesce(F.sum("count"), F.lit(0)))
+
+    counts = criteria.agg(F.count_if(F.col("forvaltningsverdi").isNull()).alias("null_value"), F.count_if(bad_flag).alias("bad_flag")).select(
+        repeated("vitenskapelig_navn_id").scalar().alias("duplicate_id"), repeated("vitenskapelig_navn").scalar().alias("duplicate_name"), "null_value", "bad_flag")
     rules = ["duplicate_id", "duplicate_name", "null_value", "bad_flag"]
-    counts = tagged.agg(*[F.count_if(F.col(r)).alias(r) for r in rules])
     return counts.select(F.explode(F.array(*[
         F.struct(F.lit(r).alias("rule"), F.col(r).cast("long").alias("violations")) for r in rules
     ])).alias("r")).select("r.rule", "r.violations")
@@ -121,7 +118,8 @@ def name_mapping_check(missing: DataFrame, name_fixes: DataFrame) -> DataFrame:
     ``absent``: a missing species with no mapping row; ``conflict``: an Art with two or
     more different trimmed names. Mapping rows for species that are not missing are ignored.
     """
-    wanted = missing.select("Art").where(F.col("Art").isNotNull()).distinct()
+    # A null Art matches no mapping row, so it is always absent.
+    wanted = missing.select("Art").distinct()
     names = mapping_names(name_fixes).join(wanted, "Art", "left_semi")
     blank = names.where(is_blank(F.col("Navn"))).select(F.lit("blank").alias("problem"), "Art")
     absent = wanted.join(name_fixes.select("Art"), "Art", "left_anti").select(
@@ -156,9 +154,3 @@ def raise_if_rows(check: DataFrame, message: str, examples: int = 10) -> None:
         shown = "; ".join(", ".join("" if v is None else str(v) for v in r) for r in rows[:examples])
         more = " (and more)" if len(rows) > examples else ""
         raise ContractError(f"{message}: {shown}{more}")
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """An empty table of ``schema``."""
-    return spark.createDataFrame([], schema)
-

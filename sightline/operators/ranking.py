@@ -48,13 +48,18 @@ def species_ranking(clean: DataFrame, metric: str = "individuals", group: str =
     """Species ranked within groups, with ``x_position``, ``group_value``, ``group_total`` and
     ``species_count``.
 
-    Totals per named species are joined to the species' distinct attributes, so a species
-    with conflicting attributes appears once per attribute set. Both sides are keyed by
-    ``Navn``, so the join reuses their partitioning.
+    Observations are counted once per species and attribute set; a species with conflicting
+    attributes appears once per set, each time with the total of all its sets.
     """
-    totals = species_metric(clean, metric).where(F.col("Navn").isNotNull())
-    attrs = clean.select(*_ATTRIBUTES).where(F.col("Navn").isNotNull()).distinct()
-    ranked = totals.join(attrs, "Navn", "inner")
+    counts = clean.where(F.col("Navn").isNotNull()).groupBy(*_ATTRIBUTES).agg(
+        F.sum("Antall").alias("_sum"), F.count("Antall").alias("_counted"), F.count(F.lit(1)).alias("_rows"))
+    # One row per species and attribute set from here on.
+    all_ = lambda c: F.sum(c).over(Window.partitionBy("Navn"))
+    totals = {"individuals": F.coalesce(all_("_sum"), F.lit(0)), "observations": all_("_rows"),
+              "mean": all_("_sum") / F.nullif(all_("_counted"), F.lit(0))}
+    if metric not in totals:
+        raise ValueError(f"metric must be one of {METRICS}, not {metric!r}")
+    ranked = counts.withColumn("Total", totals[metric].cast("double"))
     order = [
         *_group_order(group), F.col("Total").desc_nulls_last(), F.col("Navn").asc(),
         *[F.col(c).asc_nulls_first() for c in _ATTRIBUTES[1:]],
@@ -69,6 +74,12 @@ def species_ranking(clean: DataFrame, metric: str = "individuals", group: str =
     )
 
 
+def species_ranking_chart(clean: DataFrame, metric: str = "individuals", group: str = "Kategori") -> DataFrame:
+    """The ranking with the columns of its chart."""
+    return species_ranking(clean, metric, group).select(
+        "x_position", "Navn", "Kategori", "Familie", "Orden", "Total", "group_value", "group_total", "species_count")
+
+
 def group_summary(ranking: DataFrame) -> DataFrame:
     """Per group: summed metric, species count and first and last species by position."""
     return ranking.groupBy("group_value").agg(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions import vocab
 from sightline.functions.columns import (
-    category_label, col, month_list_label, ordinal_rank, yes, year_span_label,
+    category_label, col, flag_list_label, month_list_label, ordinal_rank, yes, year_span_label,
 )
 from sightline.operators.cleaning import priority_key
 from sightline.session import with_positions
@@ -22,37 +22,41 @@ from sightline.session import with_positions
 VALUED_CLASSES = ["Svært stor verdi", "Stor verdi", "Middels verdi", "Noe verdi"]
 
 
+# Management flags of the species report with the words that stand for them.
+REPORT_FLAGS = [("Ansvarsarter", "Ansvarsart"), ("Andre_spesielt_hensynskrevende_arter", "Hensynskrevende"),
+                ("Prioriterte_arter", "Prioritert")]
+
+
 def species_statistics(clean: DataFrame, species_col: str = "Navn") -> DataFrame:
     """One statistics row per species name (all null names form one group).
 
-    Kategori, Familie and Orden come from the group's first row in priority order;
-    Ovrige_kategorier lists the other distinct categories. The sets collected per
-    species are bounded by the fixed category and month vocabularies.
+    Kategori, Familie, Orden and the flags come from the group's first row in priority order.
+    Observations are first counted per month and attribute set, with plain sums only; the
+    first rows and the month lists are then taken from those few counts.
     """
-    first = F.min_by(F.struct("Kategori", "Familie", "Orden"), F.struct(*priority_key()))
-    agg = clean.groupBy(species_col).agg(
-        F.count(F.lit(1)).alias("Observasjoner"),
-        F.coalesce(F.sum("Antall"), F.lit(0)).cast("long").alias("Individer"),
-        F.avg("Antall").alias("Gj_snitt_individer"),
-        first.alias("_first"),
-        F.array_sort(F.collect_set("Kategori")).alias("_cats"),
-        F.min(F.year("Observert_dato")).alias("_y0"),
-        F.max(F.year("Observert_dato")).alias("_y1"),
-        F.collect_set(F.month("Observert_dato")).alias("_months"),
-        F.count_if(F.col("Atferd") == "reproductive").cast("long").alias("Reproduksjon"),
-        F.count_if(F.col("Atferd") == "possiblereproductive").cast("long").alias("Mulig_reproduksjon"),
+    attributes = ["Kategori", "Familie", "Orden", *(c for c, _ in REPORT_FLAGS)]
+    monthly = clean.groupBy(
+        species_col, *attributes, "Verdi_M1941", F.year("Observert_dato").alias("_y"), F.month("Observert_dato").alias("_m"),
+    ).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("Antall").alias("_sum"), F.count("Antall").alias("_counted"),
+        F.min("export_row").alias("_row"),
+        F.count_if(F.col("Atferd") == "reproductive").alias("_r"),
+        F.count_if(F.col("Atferd") == "possiblereproductive").alias("_p"),
     )
-    others = F.filter("_cats", lambda c: ~c.eqNullSafe(F.col("_first.Kategori")))
+    agg = monthly.groupBy(species_col).agg(
+        F.sum("_n").alias("Observasjoner"),
+        F.coalesce(F.sum("_sum"), F.lit(0)).cast("long").alias("Individer"),
+        (F.sum("_sum") / F.nullif(F.sum("_counted"), F.lit(0))).alias("Gj_snitt_individer"),
+        F.min_by(F.struct(*attributes), F.struct(*priority_key(key_col="_row"))).alias("_first"),
+        F.min("_y").alias("_y0"), F.max("_y").alias("_y1"), F.collect_set("_m").alias("_months"),
+        F.sum("_r").alias("Reproduksjon"), F.sum("_p").alias("Mulig_reproduksjon"),
+    ).select("*", "_first.*")
     return agg.select(
-        F.col("_first.Kategori").alias("Kategori"),
-        F.array_join(others, ", ").alias("Ovrige_kategorier"),
-        F.col(species_col).alias("Navn"),
+        "Kategori", flag_list_label(REPORT_FLAGS).alias("Ovrige_kategorier"), F.col(species_col).alias("Navn"),
         "Observasjoner", "Individer", "Gj_snitt_individer",
         year_span_label(F.col("_y0"), F.col("_y1")).alias("Ar_periode"),
         month_list_label(F.col("_months")).alias("Maneder"),
-        F.col("_first.Familie").alias("Familie"),
-        F.col("_first.Orden").alias("Orden"),
-        "Reproduksjon", "Mulig_reproduksjon",
+        "Familie", "Orden", "Reproduksjon", "Mulig_reproduksjon",
     )
 
 
@@ -125,13 +129,14 @@ def dataset_overview(clean: DataFrame) -> DataFrame:
 def taxonomy_tree(clean: DataFrame) -> DataFrame:
     """Rows and individuals per order, per (order, family) and per (family, species), stacked.
 
-    One grouping-sets aggregation (not a rollup: the species level leaves out the order).
+    Grouping sets over the species' totals (not a rollup: the species level leaves out the order).
     """
+    species = clean.groupBy("Orden", "Familie", "Navn").agg(F.sum("Antall").alias("_sum"), F.count(F.lit(1)).alias("_n"))
     g = (
-        clean.groupingSets([["Orden"], ["Orden", "Familie"], ["Familie", "Navn"]], "Orden", "Familie", "Navn")
+        species.groupingSets([["Orden"], ["Orden", "Familie"], ["Familie", "Navn"]], "Orden", "Familie", "Navn")
         .agg(F.grouping_id().alias("_gid"),
-             F.coalesce(F.sum("Antall"), F.lit(0)).cast("long").alias("values"),
-             F.count(F.lit(1)).alias("observations"))
+             F.coalesce(F.sum("_sum"), F.lit(0)).cast("long").alias("values"),
+             F.sum("_n").alias("observations"))
     )
     gid = F.col("_gid")
     # grouping_id bits are (Orden, Familie, Navn), a 1 meaning "not grouped".
@@ -211,3 +216,12 @@ def map_points(clean: DataFrame, colour_by: str = "Verdi_M1941") -> DataFrame:
         .select("export_row", "latitude", "longitude", cls.cast("string").alias("class"),
                 order.cast("int").alias("draw_order"))
     )
+
+
+def category_points(clean: DataFrame) -> DataFrame:
+    """Positioned rows with their red-list category as colour class, and a marker whose area is
+    proportional to the number of individuals; the largest has a diameter of 100."""
+    rows = clean.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        "export_row", "latitude", "longitude", "Navn", "Kategori", "Antall")
+    size = 100 * F.sqrt(F.col("Antall") / rows.select(F.max("Antall")).scalar())
+    return rows.withColumn("marker_size", F.when(F.col("Antall") > 0, size).otherwise(F.lit(0.0)))

@@ -15,11 +15,15 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sightline.functions import geo
-from sightline.session import bounded_broadcast
+from sightline.functions import geo, vocab
+from sightline.functions.columns import ordinal_rank
 
 # Side of the overlay grid cells, in metres.
 DEFAULT_CELL_M = 2000.0
+# The same in degrees, for polygons drawn on a map.
+DEGREE_CELL = 0.1
+# Polygons and their index are sent to every executor up to this size, and shuffled beyond it.
+BROADCAST_MAX_BYTES = 256 << 20
 
 
 def point_coordinates(observations: DataFrame, key: str = "export_row", geometry: str = "geometry") -> DataFrame:
@@ -108,8 +112,13 @@ def overlay(points: DataFrame, polys: DataFrame, ecotypes: Iterable[int] | None
     chosen = polys.where(F.col("edges").isNotNull())
     if ecotypes is not None:
         chosen = chosen.where(F.col("ecotype").isin(*[int(e) for e in ecotypes]))
-    index = bounded_broadcast(polygon_cells(chosen, cell_m))
-    shapes = bounded_broadcast(chosen.select("OBJECTID", F.col("ecotype").alias("ecosystem_type"), "edges"))
+    index = polygon_cells(chosen, cell_m)
+    shapes = chosen.select("OBJECTID", F.col("ecotype").alias("ecosystem_type"), "edges")
+    # An edge takes 48 bytes as a row of four numbers, an entry of the index 64.
+    if (chosen.agg(F.sum(F.size(F.flatten("edges")) * 48 + 64)).first()[0] or 0) <= BROADCAST_MAX_BYTES:
+        shapes = F.broadcast(shapes)
+    if index.count() * 64 <= BROADCAST_MAX_BYTES:
+        index = F.broadcast(index)
     px, py = F.col("x"), F.col("y")
     candidates = (
         points.where(px.isNotNull() & py.isNotNull())
@@ -158,3 +167,32 @@ def region_select(rows: DataFrame, region: Sequence[tuple[float, float]],
         x.isNotNull() & y.isNotNull()
         & (x >= min(xs)) & (x <= max(xs)) & (y >= min(ys)) & (y <= max(ys))
         & geo.polygon_covers(shape, x, y))
+
+
+def polygon_values(pairs: DataFrame, polys: DataFrame) -> DataFrame:
+    """For every polygon, the highest value class among the rows inside it (``pairs``, with ``Art`` and
+    ``Verdi_M1941``), and how many species have it."""
+    rank = F.struct(ordinal_rank(F.col("Verdi_M1941"), vocab.VALUE_CLASSES), F.col("Verdi_M1941").isNull(), F.col("Verdi_M1941").alias("value"))
+    species = pairs.groupBy("OBJECTID", "Verdi_M1941", "Art").agg(F.count(F.lit(1)).alias("n")).withColumn("rank", rank)
+    inside = species.withColumn("top", F.min("rank").over(Window.partitionBy("OBJECTID"))).groupBy("OBJECTID").agg(
+        F.first("top.value").alias("Verdi_M1941"), F.count_distinct(F.when(F.col("rank") == F.col("top"), F.col("Art"))).alias("value_species"),
+        F.count_distinct("Art").alias("species"), F.sum("n").alias("observations"))
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return polys.select("OBJECTID", "ecotype").join(inside, "OBJECTID", "left").select(
+        "OBJECTID", "ecotype", "Verdi_M1941", *map(zero, ("value_species", "species", "observations")))
+
+
+def selected_positions(clean: DataFrame, selections: DataFrame) -> DataFrame:
+    """``(selection_id, position)`` of the rows that each saved selection picks, by their positions or
+    by the polygon drawn on the map, each row once per selection."""
+    corners = F.transform("region", lambda c: F.array(c["longitude"], c["latitude"]))
+    closed = F.when(F.element_at("region", 1) == F.element_at("region", -1), 1).otherwise(0)
+    unread = F.exists("region", lambda c: c.isNull() | c["longitude"].isNull() | c["latitude"].isNull())
+    drawn = selections.where((F.size("region") > 2) & ~unread).where(F.size("region") - closed > 2).select(
+        F.col("selection_id").alias("OBJECTID"), F.lit(0).alias("ecotype"), F.array(geo.ring_edges(corners)).alias("edges"),
+        F.array_min("region.longitude").alias("xmin"), F.array_max("region.longitude").alias("xmax"),
+        F.array_min("region.latitude").alias("ymin"), F.array_max("region.latitude").alias("ymax"))
+    points = clean.select("position", F.col("longitude").alias("x"), F.col("latitude").alias("y"))
+    inside = overlay(points, drawn, None, DEGREE_CELL, "position").select(F.col("OBJECTID").alias("selection_id"), "position")
+    picked = selections.select("selection_id", F.explode("positions").alias("position"))
+    return inside.unionByName(picked).distinct()

@@ -173,3 +173,20 @@ def snapshot_delta(observations: DataFrame, payloads: DataFrame) -> DataFrame:
     )
     wanted = species.withColumn("role", F.lit("species")).unionByName(parents.withColumn("role", F.lit("parent")))
     return wanted.join(bounded_broadcast(stored, bound=payloads), "scientificNameId", "left_anti")
+
+
+def fetch_failures(requests: DataFrame) -> DataFrame:
+    """Ids that no request of a refresh got a usable document for, per role they were asked for.
+
+    An answer is usable when its status is below 400 and its body is a JSON object with a field.
+    """
+    shape = F.schema_of_variant(F.try_parse_json("body"))
+    usable = F.coalesce((F.col("http_status") < 400) & shape.startswith("OBJECT<") & (shape != "OBJECT<>"), F.lit(False))
+    per_role = requests.groupBy("role", "scientificNameId").agg(
+        F.count(F.lit(1)).alias("requests"), F.max(usable).alias("_usable"),
+        F.max(F.struct("requested_at", "request_id", "http_status")).alias("_last"))
+    failing = per_role.groupBy("scientificNameId").agg(F.max("_usable").alias("_any")).where(~F.col("_any"))
+    status = F.col("_last.http_status")
+    return per_role.join(failing, "scientificNameId", "left_semi").select(
+        "role", "scientificNameId", "requests", status.alias("http_status"),
+        F.when(status.isNull() | (status >= 400), "error").otherwise("empty").alias("problem"))

@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sightline.functions import vocab
 from sightline.functions.columns import species_id
 from sightline.operators import quality
 from sightline.operators.cleaning import (
@@ -25,6 +26,7 @@ from sightline.operators.cleaning import (
 )
 from sightline.operators.conservation import criteria_join, criteria_summary
 from sightline.operators.taxonomy import enrich_taxonomy
+from sightline.session import checkpointed
 
 DEFAULT_FILTER_YEAR = 1990
 
@@ -75,16 +77,25 @@ def validate_inputs(observations: DataFrame, payloads: DataFrame, name_fixes: Da
     must carry a valid species id, no scientific name may have two (family, order) pairs,
     and the supplied name mapping must cover every species without a name.
     """
-    quality.raise_if_rows(quality.input_contract(observations), "input contract violated")
-    audit = quality.date_filter_audit(observations, filter_year).first()
+    if set(vocab.REQUIRED_EXPORT_COLUMNS) - set(observations.columns):
+        quality.raise_if_rows(quality.input_contract(observations), "input contract violated")
+    kept = F.col("dateTimeCollected") >= quality.year_start(filter_year)
+    known = F.coalesce(F.col("category").isin(*vocab.CATEGORIES), F.lit(False))
+    audit = observations.agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(F.col("dateTimeCollected").isNull()).alias("undated"),
+        F.count_if(kept).alias("kept"), F.count_if(~known).alias("bad_categories"),
+        F.count_if(kept & species_id(F.col("validScientificNameId")).isNotNull()).alias("valid_ids")).first()
+    if audit["bad_categories"]:
+        quality.raise_if_rows(quality.input_contract(observations), "input contract violated")
     if audit["kept"] == 0:
         return audit
-    kept = quality.kept_rows(observations, filter_year)
-    if kept.where(species_id(F.col("validScientificNameId")).isNotNull()).isEmpty():
+    if audit["valid_ids"] == 0:
         raise quality.ContractError("no valid species id among the dated rows")
-    taxed = with_taxonomy(observations, payloads, filter_year)
-    quality.raise_if_rows(quality.taxonomy_conflicts(taxed), "scientific names with several (family, order) pairs")
-    quality.raise_if_rows(quality.name_mapping_check(missing_names(taxed), name_fixes),
+    # The names of all species with their taxonomy, which both checks below read.
+    species = checkpointed(with_taxonomy(observations, payloads, filter_year).select(
+        "validScientificName", "FamilieNavn", "OrdenNavn", "preferredPopularName").distinct())
+    quality.raise_if_rows(quality.taxonomy_conflicts(species), "scientific names with several (family, order) pairs")
+    quality.raise_if_rows(quality.name_mapping_check(missing_names(species), name_fixes),
                           "name mapping is not usable")
     return audit
 
@@ -120,3 +131,12 @@ def run_enrichment(observations: DataFrame, payloads: DataFrame, criteria: DataF
     got = metrics.get
     summary = Row(rows=got["rows"], columns=29, species=species, no_criteria_match=got["no_criteria_match"])
     return EnrichmentResult(output, table, audit, summary)
+
+
+def stored_positions(table: DataFrame) -> DataFrame:
+    """Each row of a written table with its zero-based ``position``: files by name, rows as stored."""
+    rows = table.select(F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_index"), "*")
+    files = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    starts = files.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    return rows.join(F.broadcast(starts), "_file").select((F.col("_start") + F.col("_index")).alias("position"), *table.columns)

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from sightline.functions.columns import individual_count
 from sightline.operators import density, quality, ranking, reports, seasonal, spatial
 from sightline.operators.cleaning import missing_names as _missing_names
-from sightline.operators.cleaning import backfill_names, missing_names_order, priority_key
+from sightline.operators.cleaning import backfill_names, missing_names_order, priority_key, value_rank
+from sightline.operators.conservation import criteria_conflicts as _criteria_conflicts
 from sightline.operators.conservation import criteria_join, criteria_summary, normalize_criteria, redlist_value
 from sightline.operators.taxonomy import (
-    hierarchy, parse_documents, parent_names, snapshot_delta, taxonomy_lookup, unresolved_lookups, vernacular,
+    fetch_failures, hierarchy, parse_documents, parent_names, snapshot_delta, taxonomy_lookup, unresolved_lookups, vernacular,
 )
-from sightline.plans.enrich import DEFAULT_FILTER_YEAR, enriched, validate_inputs, with_taxonomy
-from sightline.session import staging_path, with_positions
+from sightline.plans.enrich import DEFAULT_FILTER_YEAR, enriched, run_enrichment, stored_positions, with_taxonomy
+from sightline.session import checkpointed, staging_path, with_positions
 from sightline.sources import export as export_source
 from sightline.sources import polygons as polygon_source
 from sightline.sources import tables
@@ -169,13 +170,24 @@ def individual_count_value(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_observations(spark: SparkSession, folder: str, filter_year: int = DEFAULT_FILTER_YEAR) -> DataFrame:
-    """The clean table after the enrichment checks (raises ``ContractError`` when one fails).
+    """The whole enrichment job: checks, clean table written in priority order, and the written table
+    (raises ``ContractError`` when a check fails)."""
+    return run_enrichment(*_inputs(spark, folder), staging_path(spark, "clean-table"), filter_year).table
 
-    :func:`sightline.plans.enrich.run_enrichment` runs the same checks and also writes the table.
-    """
-    obs, payloads, criteria, names = _inputs(spark, folder)
-    validate_inputs(obs, payloads, names, filter_year)
-    return enriched(obs, payloads, criteria, names, filter_year=filter_year)
+
+def clean_table_written(spark: SparkSession, folder: str) -> DataFrame:
+    """The written clean table with each row's position in it."""
+    return stored_positions(enrich_observations(spark, folder))
+
+
+def criteria_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Criteria rows whose id and name point at different species."""
+    return _criteria_conflicts(tables.observations(spark, folder), tables.conservation_criteria(spark, folder))
+
+
+def taxon_fetch_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids for which a refresh of the taxon documents got only errors or empty answers."""
+    return fetch_failures(tables.read_table(spark, folder, "taxon_requests"))
 
 
 def priority_sort(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,7 +210,37 @@ def select_rows(spark: SparkSession, folder: str, positions: Iterable[int] = (0,
 
 def species_report(spark: SparkSession, folder: str) -> DataFrame:
     """One statistics row per Norwegian species name, ordered by threat and observations."""
-    return reports.species_report(clean_table(spark, folder))
+    return reports.species_report(enrich_observations(spark, folder))
+
+
+# The standard reports, each made from the clean table.
+STANDARD_REPORTS = {
+    "dataset_overview": reports.dataset_overview,
+    "category_distribution": reports.category_distribution,
+    "species_report": reports.species_report,
+    "taxonomy_tree": reports.taxonomy_tree,
+    "yearly_totals": reports.yearly_totals,
+    "daily_totals": reports.daily_totals,
+    "seasonal_profile": seasonal.seasonal_profile,
+    "species_ranking_chart": ranking.species_ranking_chart,
+    "behaviour_totals": reports.behaviour_totals,
+    "hexbin_density": density.hexbin,
+}
+
+
+def report_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the clean table once, each standard report from it as a table below ``output``, and the
+    species report as tab-separated text too; returns the number of rows of every report."""
+    clean = enrich_observations(spark, folder)
+    output = output or staging_path(spark, "reports")
+    counts = []
+    for name, report in STANDARD_REPORTS.items():
+        report(clean).write.parquet(f"{output}/{name}")
+        written = spark.read.parquet(f"{output}/{name}")
+        if name == "species_report":
+            export_source.write_tsv(written, f"{output}/{name}.tsv", [F.col("position")], [c for c in written.columns if c != "position"])
+        counts.append((name, written.count()))
+    return spark.createDataFrame(counts, "report string, rows long")
 
 
 def report_export_tsv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -206,7 +248,7 @@ def report_export_tsv(spark: SparkSession, folder: str, output: str | None = Non
 
     ``output`` defaults to a fresh folder below the shared checkpoint folder.
     """
-    report = reports.species_report(clean_table(spark, folder))
+    report = reports.species_report(enrich_observations(spark, folder))
     columns = [c for c in report.columns if c != "position"]
     export_source.write_tsv(report, output or staging_path(spark, "species-report"), [F.col("position")], columns)
     return report.select(*columns)
@@ -276,9 +318,7 @@ def species_metric(spark: SparkSession, folder: str, metric: str = "individuals"
 def species_ranking_chart(spark: SparkSession, folder: str, metric: str = "individuals",
                           group: str = "Kategori") -> DataFrame:
     """Species ranked within category, family or order groups, with group totals."""
-    ranked = ranking.species_ranking(clean_table(spark, folder), metric, group)
-    return ranked.select("x_position", "Navn", "Kategori", "Familie", "Orden", "Total", "group_value",
-                         "group_total", "species_count")
+    return ranking.species_ranking_chart(clean_table(spark, folder), metric, group)
 
 
 def group_summary(spark: SparkSession, folder: str, metric: str = "individuals",
@@ -309,6 +349,11 @@ def map_points_layer(spark: SparkSession, folder: str, colour_by: str = "Verdi_M
     return reports.map_points(clean_table(spark, folder), colour_by)
 
 
+def category_point_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Every positioned clean row, coloured by category and sized by its number of individuals."""
+    return reports.category_points(enrich_observations(spark, folder))
+
+
 # --- spatial -----------------------------------------------------------------------------------
 
 # A lasso drawn over the mapped area, in (longitude, latitude) degrees.
@@ -355,22 +400,64 @@ def envelope_filter(spark: SparkSession, folder: str) -> DataFrame:
     return spatial.envelope_filter(polys, buffered_bbox(spark, folder))
 
 
+def _polygons(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored pages' polygons, parsed once into a table that the overlay reads several times."""
+    return polygon_source.stage_polygons(tables.ecosystem_pages(spark, folder), staging_path(spark, "polygons"))
+
+
 def ecosystem_overlay(spark: SparkSession, folder: str, ecotypes: Iterable[int] = (4,)) -> DataFrame:
     """Pairs of observation rows and the ecosystem polygons of chosen ecotypes that contain them."""
-    polys = polygon_source.polygons(tables.ecosystem_pages(spark, folder))
     points = spatial.readable_points(tables.observations(spark, folder))
-    return spatial.overlay(points, polys, ecotypes)
+    return spatial.overlay(points, _polygons(spark, folder), ecotypes)
+
+
+def overlay_written(spark: SparkSession, folder: str, ecotypes: Iterable[int] = (4,)) -> DataFrame:
+    """The overlay written as a table, with every column of the observations except their geometry."""
+    observations = tables.observations(spark, folder)
+    others = [c for c in observations.columns if c not in ("export_row", "geometry")]
+    pairs = spatial.overlay(spatial.readable_points(observations, carry=others), _polygons(spark, folder), ecotypes, carry=others)
+    path = staging_path(spark, "overlay")
+    pairs.select("export_row", *others, "OBJECTID", "ecosystem_type").write.parquet(path)
+    return spark.read.schema(pairs.select("export_row", *others, "OBJECTID", "ecosystem_type").schema).parquet(path)
 
 
 def ecosystem_species_report(spark: SparkSession, folder: str, ecotypes: Iterable[int] = (4,)) -> DataFrame:
     """Species totals within chosen ecosystem types, once per point and polygon pair."""
-    polys = polygon_source.polygons(tables.ecosystem_pages(spark, folder))
     points = spatial.readable_points(clean_table(spark, folder), carry=["Navn", "Antall"])
-    pairs = spatial.overlay(points, polys, ecotypes, carry=["Navn", "Antall"])
+    pairs = spatial.overlay(points, _polygons(spark, folder), ecotypes, carry=["Navn", "Antall"])
     return pairs.groupBy("ecosystem_type", "Navn").agg(
         F.count(F.lit(1)).alias("pairs"), F.coalesce(F.sum("Antall"), F.lit(0)).cast("long").alias("individuals"))
 
 
+def ecosystem_value_map(spark: SparkSession, folder: str) -> DataFrame:
+    """For every stored polygon, the highest value class seen inside it and how many species have it."""
+    polys, carried = _polygons(spark, folder), ["Art", "Verdi_M1941"]
+    points = spatial.readable_points(enrich_observations(spark, folder), carry=carried)
+    return spatial.polygon_values(spatial.overlay(points, polys, None, carry=carried), polys)
+
+
+def ecosystem_ranking(spark: SparkSession, folder: str, ecotypes: Iterable[int] = (4,), metric: str = "individuals",
+                      group: str = "Kategori", output: str | None = None) -> DataFrame:
+    """The ranking of the species inside chosen ecosystem types; their individuals by behaviour are
+    written as a table to ``output``."""
+    clean = enrich_observations(spark, folder)
+    carried = [c for c in clean.columns if c not in ("export_row", "geometry")]
+    pairs = checkpointed(spatial.overlay(spatial.readable_points(clean, carry=carried), _polygons(spark, folder), ecotypes, carry=carried))
+    reports.behaviour_totals(pairs).write.parquet(output or staging_path(spark, "ecosystem-behaviour"))
+    return ranking.species_ranking_chart(pairs, metric, group)
+
+
+def selection_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The species that every saved map or table selection holds, with their numbers and value class."""
+    clean = clean_table_written(spark, folder).select("position", "Navn", "Antall", "Verdi_M1941", "latitude", "longitude")
+    picked = spatial.selected_positions(clean, tables.read_table(spark, folder, "saved_selections"))
+    value = F.col("Verdi_M1941")
+    first = F.min(F.struct(value_rank(value), value.isNull(), value.alias("value")))
+    return clean.join(picked, "position").groupBy("selection_id", "Navn").agg(
+        F.count(F.lit(1)).alias("observations"), F.coalesce(F.sum("Antall"), F.lit(0)).alias("individuals"), first.alias("first")
+    ).select("selection_id", "Navn", "observations", "individuals", F.col("first.value").alias("Verdi_M1941"))
+
+
 def region_selection(spark: SparkSession, folder: str,
                      region: Sequence[tuple[float, float]] = tuple(DEFAULT_REGION)) -> DataFrame:
     """Clean rows whose position lies inside a lasso polygon given in degrees."""

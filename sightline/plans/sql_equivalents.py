@@ -290,19 +290,20 @@ _MONTHS = "['Jan', 'Feb', 'Mar', 'Apr', 'Mai', 'Jun', 'Jul', 'Aug', 'Sep', 'Okt'
 
 SPECIES_REPORT_SQL = f"""
 WITH c AS (SELECT *, {_VALUE_RANK} AS vr, {_CATEGORY_RANK} AS cr FROM {CLEAN}),
-     firsts AS (SELECT Navn, Kategori, Familie, Orden FROM (
-        SELECT Navn, Kategori, Familie, Orden,
+     firsts AS (SELECT * FROM (
+        SELECT Navn, Kategori, Familie, Orden, Ansvarsarter, Andre_spesielt_hensynskrevende_arter, Prioriterte_arter,
                row_number() OVER (PARTITION BY Navn ORDER BY vr, cr, export_row) AS rn FROM c) WHERE rn = 1),
      s AS (SELECT Navn, count(*) AS Observasjoner, CAST(sum(Antall) AS BIGINT) AS Individer,
                   avg(Antall) AS Gj_snitt_individer, min(year(Observert_dato)) AS y0, max(year(Observert_dato)) AS y1,
                   list_sort(list_distinct(list(month(Observert_dato)))) AS months,
-                  list_sort(list_distinct(list(Kategori))) AS cats,
                   count(*) FILTER (WHERE Atferd = 'reproductive') AS Reproduksjon,
                   count(*) FILTER (WHERE Atferd = 'possiblereproductive') AS Mulig_reproduksjon
            FROM c GROUP BY Navn)
 SELECT row_number() OVER (ORDER BY coalesce(list_position(['CR', 'EN', 'VU', 'NT', 'LC'], f.Kategori) - 1, 5),
                           s.Observasjoner DESC, s.Navn ASC NULLS FIRST) - 1 AS position,
-       f.Kategori, array_to_string(list_filter(s.cats, lambda x: x <> f.Kategori), ', ') AS Ovrige_kategorier,
+       f.Kategori, concat_ws(', ', CASE WHEN f.Ansvarsarter = 'Ja' THEN 'Ansvarsart' END,
+                 CASE WHEN f.Andre_spesielt_hensynskrevende_arter = 'Ja' THEN 'Hensynskrevende' END,
+                 CASE WHEN f.Prioriterte_arter = 'Ja' THEN 'Prioritert' END) AS Ovrige_kategorier,
        s.Navn, s.Observasjoner, s.Individer, s.Gj_snitt_individer,
        CASE WHEN s.y0 = s.y1 THEN CAST(s.y0 AS VARCHAR) ELSE s.y0 || '-' || s.y1 END AS Ar_periode,
        array_to_string(list_transform(s.months, lambda m: {_MONTHS}[m]), ', ') AS Maneder,

@@ -3,7 +3,6 @@ distributed zero-based row positions."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,33 +15,16 @@ BROADCAST_MAX_ROWS = 2_000_000
 _PARTITION_SHIFT = 33
 
 
-def build_session(app_name: str = "sightline", master: str | None = None) -> SparkSession:
-    """A session configured for the jobs of this library (AQE on, UI off)."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-    )
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``; staging tables go below it.
 
-    On a cluster the setting is required. A ``local[...]`` session runs every executor
-    on one machine, so there a fresh folder of that machine is taken when it is unset.
+    Where it is unset, a folder below ``spark.sql.warehouse.dir`` is taken, which all executors
+    of a session reach as well.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not path and sc.master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="sightline-checkpoint-")
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_sightline-{uuid.uuid4().hex}"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path.rstrip("/")

@@ -15,23 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sightline.session import staging_path
-
-
-def text_schema(columns: list[str]) -> T.StructType:
-    """Every export column as text; ``export_row``, when present, as a long key."""
-    return T.StructType([
-        T.StructField(c, T.LongType() if c == "export_row" else T.StringType()) for c in columns
-    ])
-
-
-def csv_export_stream(spark: SparkSession, folder: str, columns: list[str], sep: str = ",",
-                      files_per_batch: int = 16) -> DataFrame:
-    """A streaming read of CSV exports arriving in ``folder``, bound by header name as text."""
-    return (
-        spark.readStream.schema(text_schema(columns)).option("header", True).option("sep", sep)
-        .option("quote", '"').option("escape", '"').option("enforceSchema", False)
-        .option("maxFilesPerTrigger", files_per_batch).csv(folder)
-    )
+from sightline.sources import tables
 
 
 def stage_stream(rows: DataFrame, staging: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -54,15 +38,53 @@ def parquet_export_stream(spark: SparkSession, folder: str, schema: T.StructType
     )
 
 
+def observation_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The observations of a data-set folder as a stream, stored as one file or as a folder of files."""
+    stored = tables.observations(spark, folder)
+    name = "observations.parquet"
+    single = all(f.rstrip("/").endswith(f"/{name}") for f in stored.inputFiles())
+    source, pattern = (folder, name) if single else (f"{folder.rstrip('/')}/{name}", "*.parquet")
+    return parquet_export_stream(spark, source, stored.schema, pattern)
+
+
 def export_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the data set's observation export incrementally and return the staged rows.
 
     Runs the stream with the available-now trigger to completion, then reads the
     staged table (without the bookkeeping ``source_file`` column).
     """
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/observations.parquet").schema
+    stored = tables.observations(spark, folder)
     staging = staging_path(spark, "export-stream")
-    rows = parquet_export_stream(spark, folder, schema, "observations.parquet")
+    rows = observation_stream(spark, folder)
     query = stage_stream(rows, staging, staging + "-checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(staging).drop("source_file")
+    return spark.read.schema(stored.schema).parquet(staging)
+
+
+ALIEN_CATEGORIES = ["SE", "HI", "PH", "LO", "NK"]
+
+
+def alien_species_watch(spark: SparkSession, folder: str) -> DataFrame:
+    """When each alien species was first and last seen in each municipality, and how often.
+
+    The sightings are read as a stream. Every batch adds its own summary to a stored table under
+    its batch number, so a repeated batch replaces itself; the summaries add up to the answer
+    whatever the order of arrival, and no state grows inside the stream.
+    """
+    rows = observation_stream(spark, folder).where(
+        F.col("category").isin(*ALIEN_CATEGORIES) & F.col("dateTimeCollected").isNotNull()
+        & F.col("validScientificName").isNotNull() & F.col("municipality").isNotNull())
+    keys, day = ["municipality", "validScientificName"], F.to_date("dateTimeCollected")
+    summaries = staging_path(spark, "alien-species")
+    schema = "municipality string, validScientificName string, first_seen date, last_seen date, sightings long, batch long"
+
+    def add(batch: DataFrame, number: int) -> None:
+        found = batch.groupBy(*keys).agg(F.min(day).alias("first_seen"), F.max(day).alias("last_seen"), F.count(F.lit(1)).alias("sightings"))
+        found.write.mode("overwrite").parquet(f"{summaries}/batch={number}")
+
+    spark.createDataFrame([], schema).drop("batch").write.parquet(f"{summaries}/batch=-1")
+    query = (rows.writeStream.foreachBatch(add).option("checkpointLocation", summaries + "-checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.schema(schema).parquet(summaries).groupBy(*keys).agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("sightings").alias("sightings"))

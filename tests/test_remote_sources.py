@@ -82,3 +82,28 @@ def test_download_fails_on_a_page_that_stays_short(spark, scratch):
     with pytest.raises(Exception, match="stopped at"):
         download_pages(spark, (0, 0, 1, 1), count, page, os.path.join(scratch, "pages"), page_size=10, tasks=2,
                        requests_per_second=1000.0)
+
+
+def test_download_keeps_features_behind_repeated_ones(spark, scratch):
+    count, page = made_up_service(40)
+
+    def repeating(envelope, offset, limit):
+        """A made-up service that begins each page with up to five features sent before."""
+        return page(envelope, max(0, offset - 5), limit)
+
+    pages = download_pages(spark, (0, 0, 1, 1), count, repeating, os.path.join(scratch, "pages"), page_size=10, tasks=2,
+                           requests_per_second=1000.0)
+    ids = pages.select(F.explode(F.from_json("body", "struct<features:array<struct<id:long>>>").features.id))
+    assert sorted(r[0] for r in ids.collect()) == list(range(40))
+
+
+def test_download_fails_when_fewer_features_exist_than_reported(spark, scratch):
+    _, page = made_up_service(30)
+
+    def wrapping(envelope, offset, limit):
+        """A made-up service that sends early features again instead of an empty page."""
+        return page(envelope, offset % 30, limit)
+
+    with pytest.raises(RuntimeError, match="reported 35"):
+        download_pages(spark, (0, 0, 1, 1), lambda e: 35, wrapping, os.path.join(scratch, "pages"), page_size=10, tasks=2,
+                       requests_per_second=1000.0)

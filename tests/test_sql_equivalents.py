@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from sightline.operators import reports
 from sightline.operators.quality import ContractError
 from sightline.plans import queries as q
 from sightline.plans.sql_equivalents import BY_QUERY
@@ -64,6 +65,10 @@ def test_query_matches_sql(spark, data_root, data_set, name):
         with pytest.raises(ContractError):
             q.enrich_observations(spark, folder)
         df = q.clean_table(spark, folder)
+    elif name == "species_report" and data_set == "odd":
+        with pytest.raises(ContractError):
+            q.species_report(spark, folder)
+        df = reports.species_report(q.clean_table(spark, folder))
     else:
         df = QUERIES[name](spark, folder)
     problems = differences(df, folder, BY_QUERY[name])
