@@ -18,6 +18,7 @@ import json
 import struct
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -34,7 +35,9 @@ RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 # Compressed bytes after which a task begins the next archive, and that one read covers.
 ARCHIVE_BYTES, RANGE_BYTES = 256 << 20, 4 << 20
 RANGES_PER_TASK = 4
-LEVEL = 3  # of the records' compression
+LEVEL = 1  # of the records' compression
+ROWS = 200  # pages of a batch turned into records at once
+COLUMNS = ["page", "url", "payload", "digest", "refers_to"]
 DATE = "2000-01-01T00:00:00Z"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -66,8 +69,9 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(folder)
         system.create_dir(root, recursive=True)
-        records = ((r["page"], r["url"], r["payload"], base64.b32encode(bytes.fromhex(r["digest"])).decode(), r["refers_to"])
-                   for batch in batches for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist())
+        parts = (batch.slice(i, ROWS) for batch in batches for i in range(0, batch.num_rows, ROWS))
+        records = ((page, url, payload, base64.b32encode(bytes.fromhex(digest)).decode(), refers_to) for part in parts
+                   for page, url, payload, digest, refers_to in zip(*(part.column(c).to_pylist() for c in COLUMNS)))
         following = next(records, None)
         while following:
             path, at, index = f"{root}/{uuid.uuid4().hex}.wacz", 0, []
@@ -117,17 +121,12 @@ def directory(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
     return members
 
 
-def parse(data: bytes) -> Iterator[dict]:
-    """The records in the bytes of consecutive compressed records: header fields and block."""
-    text = memoryview(gzip.decompress(data))
-    at = 0
-    while at < len(text):
-        head = bytes(text[at:at + 65_536]).index(b"\r\n\r\n")
-        fields = dict(line.split(": ", 1) for line in bytes(text[at:at + head]).decode().split("\r\n")[1:])
-        start = at + head + 4
-        at = start + int(fields["Content-Length"])
-        yield {"fields": fields, "block": bytes(text[start:at])}
-        at += 4
+def parse(data: bytes) -> tuple[dict[str, str], bytes]:
+    """The header fields and the block of one compressed record."""
+    text = zlib.decompress(data, 31)
+    head = text.index(b"\r\n\r\n")
+    fields = dict(line.split(": ", 1) for line in text[:head].decode().split("\r\n")[1:])
+    return fields, text[head + 4:head + 4 + int(fields["Content-Length"])]
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
@@ -141,31 +140,35 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 members = directory(file)
                 file.seek(members[INDEX][0])
                 places = [json.loads(line.split(b" ", 2)[2]) for line in file.read(members[INDEX][1]).splitlines()]
-            found: list[list[int]] = []
+            found: list[tuple[int, list[int]]] = []  # where a range begins, and its records' lengths
+            end = size = RANGE_BYTES
             for place in places:
-                if found and found[-1][1] < RANGE_BYTES and sum(found[-1]) == place["offset"]:
-                    found[-1][1] += place["length"]
-                else:
-                    found.append([place["offset"], place["length"]])
-            yield pa.record_batch([pa.array([path] * len(found), pa.string()), pa.array([members[RECORDS][0] + o for o, _ in found], pa.int64()),
-                                   pa.array([n for _, n in found], pa.int64())], names=["path", "at", "length"])
+                if size >= RANGE_BYTES or end != place["offset"]:
+                    found.append((members[RECORDS][0] + place["offset"], []))
+                    size = 0
+                found[-1][1].append(place["length"])
+                size, end = size + place["length"], place["offset"] + place["length"]
+            yield pa.record_batch([pa.array([path] * len(found), pa.string()), pa.array([at for at, _ in found], pa.int64()),
+                                   pa.array([lengths for _, lengths in found], pa.list_(pa.int64()))], names=["path", "at", "lengths"])
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = lambda name: int(name[10:-1]) if name and name != "<urn:page:>" else None
-        for path, at, length in (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns))):
+        for path, at, lengths in (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns))):
             system, name = fs.FileSystem.from_uri(path)
             with system.open_input_file(name) as file:
                 file.seek(at)
-                data = file.read(length)
-            rows = []
-            for r in parse(data):
-                fields, (http, payload) = r["fields"], r["block"].split(b"\r\n\r\n", 1)
+                data = file.read(sum(lengths))
+            rows, start = [], 0
+            for length in lengths:
+                fields, block = parse(data[start:start + length])
+                start += length
+                http, payload = block.split(b"\r\n\r\n", 1)
                 kind = fields["WARC-Type"]
                 rows.append((number(fields["WARC-Record-ID"]), fields["WARC-Target-URI"], kind, fields["WARC-Payload-Digest"].removeprefix("sha1:"),
                              int(http.rpartition(b"Content-Length: ")[2]), number(fields.get("WARC-Refers-To")), payload if kind == "response" else None))
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)], names=_NAMES)
 
-    planned = staged(archives.select("path").mapInArrow(ranges, "path string, at long, length long"), "record-ranges")
+    planned = staged(archives.select("path").mapInArrow(ranges, "path string, at long, lengths array<long>"), "record-ranges")
     # A fixed number of tasks: by the few bytes of this table Spark would give all ranges to one.
     tasks = -(-planned.count() // RANGES_PER_TASK) or 1
     return planned.repartition(tasks, "path", "at").mapInArrow(
