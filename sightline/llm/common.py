@@ -84,3 +84,17 @@ def ranked(df: DataFrame, group: str, order: list[Column | str], name: str) -> D
     return (dealt.withColumn("_own", F.row_number().over(own) - 1)
             .join(offsets, [group, "_salt"])
             .withColumn(name, F.col("_before") + F.col("_own")).drop("_salt", "_before", "_own"))
+
+
+def bucket_blocks(dealt: DataFrame, buckets: DataFrame, keys: list[str], value: str, block: int) -> DataFrame:
+    """The distinct ``value`` members of each bucket as arrays ``members`` of about ``2 * block`` at most.
+
+    ``buckets`` has the number of members as ``n``. A larger bucket is cut into blocks and gives one
+    array per pair of blocks, so no task holds it whole and every two members meet in some array.
+    """
+    blocks = F.ceil(F.col("n") / block)
+    return (dealt.join(buckets.select(*keys, "n"), keys)
+            .withColumn("own", F.pmod(F.xxhash64(value), blocks))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+            .groupBy(*keys, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+            .agg(F.collect_set(value).alias("members")).select("members"))

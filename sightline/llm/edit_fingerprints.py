@@ -7,6 +7,9 @@ edit has driven apart meet again. The fingerprint samples that string at shared
 Steps are sampled consistently: each slot keeps the step of the least random priority among those
 the walk took, so texts of different lengths still mostly sample the same steps.
 
+Similar texts are found by bands: each compares a few slots drawn at random, and texts that agree
+in one band are verified over all slots.
+
 Defined cases: null and empty texts have a fingerprint of zeros and are alike; equal texts have
 equal fingerprints; repeated rows are kept.
 """
@@ -22,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sightline.llm.common import shuffle_partitions
+from sightline.llm.common import bucket_blocks, components, shuffle_partitions, staged
 from sightline.sources.tables import read_table
 
 SEED = 7
@@ -31,6 +34,9 @@ LETTERS = 128  # characters are told apart by their code modulo this number
 PERIOD = 1 << 12  # steps after which the random bits repeat
 # Characters walked at once, which bounds a task's memory; a longer text is walked by itself.
 AT_ONCE = 4_000_000
+BANDS, BAND_SLOTS = 24, 8
+# Fingerprints of one band's bucket that are compared at once.
+BLOCK = 1024
 
 
 @lru_cache(1)
@@ -111,6 +117,57 @@ def likeness(a: str, b: str) -> float:
     return max(0.0, (same - 1 / 16) / (1 - 1 / 16))
 
 
+def band_slots() -> list[list[int]]:
+    """The slots that each band compares."""
+    random = np.random.default_rng(SEED + 2)
+    return [sorted(random.choice(SLOTS, BAND_SLOTS, replace=False).tolist()) for _ in range(BANDS)]
+
+
+def _links(prints: list[str], least: float) -> list[tuple[str, str]]:
+    """Links that connect what the pairs of at least that likeness connect."""
+    digits = np.frombuffer("".join(prints).encode(), np.uint8).reshape(-1, SLOTS)
+    needed = (least * (1 - 1 / 16) + 1 / 16) * SLOTS - 1e-9
+    rest, links = np.arange(len(prints)), []
+    while rest.size > 1:
+        reached, rest = [rest[0]], rest[1:]
+        while reached and rest.size:
+            at = reached.pop()
+            near = (digits[rest] == digits[at]).sum(1) >= needed
+            links += [(prints[at], prints[i]) for i in rest[near]]
+            reached.extend(rest[near])
+            rest = rest[~near]
+    return links
+
+
+def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8) -> DataFrame:
+    """``(id, component)`` of every document: the smallest id that can be reached over pairs of texts
+    whose fingerprints have at least that likeness. Pairs at the limit share a band 99 times in 100."""
+
+    def printed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = fingerprints([t or "" for t in batch.column(1).to_pylist()])
+            yield pa.record_batch([batch.column(0), pa.array(found, pa.string())], names=["id", "print"])
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = [link for members in batch.column(0) for link in _links(members.as_py(), least)]
+            yield pa.record_batch([pa.array([link[i] for link in links], pa.string()) for i in (0, 1)], names=["a", "b"])
+
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    prints = staged(rows.mapInArrow(printed, "id long, print string"), "edit-fingerprints")
+    distinct = staged(prints.groupBy("print").agg(F.min("id").alias("least")), "distinct-edit-fingerprints")
+    bands = [F.struct(F.lit(i).alias("band"), F.concat(*(F.substring("print", s + 1, 1) for s in slots)).alias("key"))
+             for i, slots in enumerate(band_slots())]
+    dealt = distinct.select("print", F.explode(F.array(*bands)).alias("b")).select("print", "b.band", "b.key")
+    buckets = dealt.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    links = bucket_blocks(dealt, buckets, ["band", "key"], "print", BLOCK).mapInArrow(linked, "a string, b string")
+    members = distinct.join(components(links).withColumnRenamed("node", "print"), "print", "left").withColumn(
+        "group", F.coalesce("component", "print")).select("print", "group", "least")
+    smallest = members.groupBy("group").agg(F.min("least").alias("component"))
+    answer = staged(members.join(smallest, "group").select("print", "component"), "edit-fingerprint-components")
+    return prints.join(answer, "print").select("id", "component")
+
+
 def with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``docs`` as ``(block, after, id, text)``, dealt so that in the order of ``block, after, id
     descending, text`` every row that isn't ``after`` is followed by the next document.

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm.common import components, staged
+from sightline.llm.common import bucket_blocks, components, staged
 from sightline.sources.tables import read_table
 
 BITS = 64
@@ -101,12 +101,7 @@ def fingerprint_links(fps: DataFrame, radius: int = 3) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b")).where("n > 1")
     buckets = staged(buckets, "buckets")
     pairs = buckets.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius).select("a", "b")
-    blocks = F.ceil(F.col("n") / BLOCK)
-    cells = (dealt.join(buckets.where("n > 2").select("t", "k", "n"), ["t", "k"])
-             .withColumn("own", F.pmod(F.xxhash64("fp"), blocks))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-             .groupBy("t", "k", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-             .agg(F.collect_set("fp").alias("fps")).select("fps"))
+    cells = bucket_blocks(dealt, buckets.where("n > 2"), ["t", "k"], "fp", BLOCK)
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -37,3 +37,22 @@ def test_one_and_no_documents(spark):
     row = ef.edited_fingerprints(one).collect()[0]
     assert row["edited_sha256"] == hashlib.sha256(b"abcdab").hexdigest() and row["near_next"] == 1
     assert ef.edited_fingerprints(one.limit(0)).count() == 0
+
+
+def test_similar_texts_are_grouped(spark, monkeypatch):
+    monkeypatch.setattr(ef, "BLOCK", 3)
+    rng = random.Random(11)
+    rows = []
+    for group in range(6):
+        text = [rng.choice("abcdefghijk ") for _ in range(1500)]
+        for copy in range(5):
+            text[300 * copy] = "*"  # each copy has one edit more than the last
+            rows.append((group * 10 + copy, "".join(text)))
+    rows += [(90, None), (91, ""), (0, rows[0][1])]
+    found = ef.similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    prints = dict(zip((i for i, _ in rows), ef.fingerprints([t or "" for _, t in rows])))
+    want = {i: i for i in prints}
+    for _ in prints:  # the smallest id spreads by one link in each turn at least
+        want = {i: min(want[j] for j in prints if ef.likeness(prints[i], prints[j]) >= 0.8) for i in prints}
+    assert sorted((r["id"], r["component"]) for r in found) == sorted((i, want[i]) for i, _ in rows)
+    assert len(set(want.values())) < 20 and all(i // 10 == c // 10 for i, c in want.items())
