@@ -123,11 +123,12 @@ def taxonomy_lookup(observations: DataFrame, payloads: DataFrame) -> DataFrame:
 def enrich_taxonomy(observations: DataFrame, payloads: DataFrame, id_col: str = "validScientificNameId") -> DataFrame:
     """Left-join taxonomy to every observation by its parsed id; row count is unchanged.
 
-    The dimension is one row per stored document, so it is counted and broadcast.
+    The dimension is one row per stored document, so it is counted and broadcast. Its id is made
+    unique, which lets Spark leave the join out of reports that use no taxonomy column.
     """
     dim = bounded_broadcast(
         taxonomy_dimension(payloads).select(
-            F.col("scientificNameId").alias("_tid"), *vocab.RANKS, "FamilieNavn", "OrdenNavn"),
+            F.col("scientificNameId").alias("_tid"), *vocab.RANKS, "FamilieNavn", "OrdenNavn").dropDuplicates(["_tid"]),
         bound=payloads)
     return (
         observations.withColumn("_tid", species_id(F.col(id_col)))

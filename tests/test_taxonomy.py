@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from sightline.operators.taxonomy import hierarchy, parent_names, parse_documents, snapshot_delta, vernacular
+from sightline.operators.taxonomy import enrich_taxonomy, hierarchy, parent_names, parse_documents, snapshot_delta, vernacular
 
 
 def doc(i, ranks, names, rank="Species"):
@@ -61,3 +61,14 @@ def test_snapshot_delta_lists_missing_species_and_parents(spark):
     p = payloads(spark, [doc(1, [("Order", "O", 20), ("Family", "F", 10)], []), doc(10, [], [])])
     got = sorted((r[0], r[1]) for r in snapshot_delta(obs, p).collect())
     assert got == [(2, "species"), (3, "species"), (20, "parent")]
+
+
+def test_taxonomy_join_keeps_the_row_count_and_goes_when_unused(spark):
+    obs = spark.createDataFrame([(1, "1"), (2, " 1 "), (3, "7"), (4, None)], "export_row long, validScientificNameId string")
+    one = doc(1, [("Order", "O", 20), ("Family", "F", 10)], [])
+    family = doc(10, [], [("nb", "familien")], rank="Family")
+    joined = enrich_taxonomy(obs, payloads(spark, [one, one, family, family]))
+    assert sorted((r["export_row"], r["Family"], r["FamilieNavn"]) for r in joined.collect()) == [
+        (1, "F", "familien"), (2, "F", "familien"), (3, None, None), (4, None, None)]
+    plan = joined.groupBy("validScientificNameId").count()._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
