@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sightline.llm.common import staged
 from sightline.llm.decontamination import leaks
-from sightline.llm.near_dedup import near_duplicates
+from sightline.llm.near_dedup import one_of_each_group
 from sightline.llm.packing import packed_documents
 from sightline.llm.quality import ACCEPTED, quality_score, trained_on_labels
 from sightline.sources.tables import read_table
@@ -26,20 +26,16 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates. Documents without an id stay."""
-    found = near_duplicates(docs)
-    ids = staged(found.groupBy("id").agg(F.max(F.col("id") == F.col("component")).alias("first"), F.count(F.lit(1)).alias("n")), "group-members")
-    # A table of its own, so that Spark knows its size and moves the texts only if it is large.
-    others = staged(ids.where(~F.col("first")).select(F.col("id").alias("doc_id")), "later-members")
-    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
-    # Ids are unique as a rule; only where some aren't do repeated rows need a pass of their own.
-    return kept.dropDuplicates(["doc_id", "text"]) if ids.where("n > 1").head(1) else kept
+    """The document with the smallest id of each group of near duplicates."""
+    return one_of_each_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
-    found = staged(leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct(), "leaking-documents")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """Documents without a passage of the benchmark. Texts are told apart by a hash, since ids may be
+    missing or repeated."""
+    texts = docs.select(F.xxhash64("text").alias("leaking"), "text")
+    found = staged(leaks(texts, read_table(spark, sf_dir, "benchmark"), "leaking").select("leaking").distinct(), "leaking-texts")
+    return docs.join(found, F.xxhash64(docs["text"]) == found["leaking"], "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -35,30 +35,35 @@ def words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
 
 
-def seeds(texts: DataFrame, key: str) -> DataFrame:
-    """``(key, h, at, seed)`` for every window and mask of the column ``text``; ``h`` holds the hashes
-    of all its words."""
-    hashed = texts.select(key, F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("h")).where(F.size("h") >= SPAN)
-    windows = hashed.select(key, "h", F.explode(F.sequence(F.lit(0), F.size("h") - SPAN)).alias("at"))
+def hashed(text: Column) -> Column:
+    """The hashes of a text's words."""
+    return F.transform(words(text), lambda w: F.xxhash64(w))
+
+
+def seeds(texts: DataFrame) -> DataFrame:
+    """``texts`` once for every window and mask of the word hashes ``h``, with the place ``at`` of the
+    window and its ``seed``."""
+    windows = texts.where(F.size("h") >= SPAN).select("*", F.explode(F.sequence(F.lit(0), F.size("h") - SPAN)).alias("at"))
     masked = [F.xxhash64(F.lit(i), *(F.get("h", F.col("at") + p) for p in mask)) for i, mask in enumerate(MASKS)]
-    return windows.select(key, "h", "at", F.explode(F.array(*masked)).alias("seed"))
+    return windows.select("*", F.explode(F.array(*masked)).alias("seed"))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id",
           text_col: str = "text") -> DataFrame:
     """One row per document and benchmark item whose passage it holds: where the item would begin in
     the document (``doc_word``), its words, how many agree, and the best stretch's agreement."""
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    items = benchmark.select(F.col(item_col).alias("item"), F.col(text_col).alias("text"))
-    known = staged(seeds(items, "item").select("item", F.col("h").alias("b"), F.col("at").alias("item_at"), "seed").distinct(),
-                   "benchmark-seeds")
+    texts = docs.select(F.col(id_col).alias("doc"), hashed(F.col(text_col)).alias("h"))
+    items = benchmark.select(F.col(item_col).alias("item"), hashed(F.col(text_col)).alias("h"))
+    # Each item's words are stored once; its seeds refer to them by a key.
+    items = staged(items.where(F.size("h") >= SPAN).distinct().withColumn("passage", F.xxhash64("item", "h")), "benchmark-items")
+    known = staged(seeds(items).select("passage", F.col("at").alias("item_at"), "seed"), "benchmark-seeds")
     blocks = max(1, -(-known.count() // BROADCAST_SEEDS))
     found = []
     for block in range(blocks):
-        own = known.where(F.pmod(F.xxhash64("item", "b"), F.lit(blocks)) == block)
-        hits = seeds(texts, "doc").join(F.broadcast(own.select("seed", "item", "item_at")), "seed")
-        lined_up = hits.select("doc", "item", "h", (F.col("at") - F.col("item_at")).alias("doc_word"))
-        both = lined_up.join(F.broadcast(own.select("item", "b").distinct()), "item")
+        own = F.pmod("passage", F.lit(blocks)) == block
+        hits = seeds(texts).join(F.broadcast(known.where(own)), "seed")
+        lined_up = hits.select("doc", "passage", "h", (F.col("at") - F.col("item_at")).alias("doc_word"))
+        both = lined_up.join(F.broadcast(items.where(own).withColumnRenamed("h", "b")), "passage")
         found.append(both.select("doc", "item", "doc_word", F.size("b").alias("item_words"), _agreement(F.col("h")).alias("same")))
     compared = reduce(DataFrame.unionByName, found).select("doc", "item", F.struct(
         _total(F.col("same")).alias("agreeing_words"), bound(F.col("same"), _best_stretch).alias("similarity"),

@@ -52,15 +52,15 @@ def fingerprint(text: bytes | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
-    """``(id, fp)`` of every row, ``fp`` being the fingerprint as a signed long."""
-    kept = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    """``(id, key, fp)`` of every row: its id, a hash of its text, and the fingerprint as a signed long."""
+    kept = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("key"), F.col(text_col).cast("binary").alias("text"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fps = np.fromiter((fingerprint(x.as_py(), shingle) for x in batch.column(1)), np.uint64, batch.num_rows)
-            yield pa.record_batch([batch.column(0), pa.array(fps.view(np.int64))], names=["id", "fp"])
+            fps = np.fromiter((fingerprint(x.as_py(), shingle) for x in batch.column(2)), np.uint64, batch.num_rows)
+            yield pa.record_batch([*batch.columns[:2], pa.array(fps.view(np.int64))], names=["id", "key", "fp"])
 
-    return kept.mapInArrow(hashed, "id long, fp long")
+    return kept.mapInArrow(hashed, "id long, key long, fp long")
 
 
 def covering_masks(radius: int) -> list[int]:
@@ -112,19 +112,42 @@ def fingerprint_links(fps: DataFrame, radius: int = 3) -> DataFrame:
     return pairs.unionByName(cells.mapInArrow(linked, "a long, b long"))
 
 
+def _grouped(prints: DataFrame, radius: int) -> DataFrame:
+    """``(fp, group, component, n)`` of every distinct fingerprint: the smallest fingerprint and the
+    smallest id that can be reached over links, and the rows of that whole group."""
+    distinct = staged(prints.groupBy("fp").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("rows")), "distinct-fingerprints")
+    groups = staged(components(fingerprint_links(distinct.select("fp"), radius)), "groups")
+    members = distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
+        "group", F.coalesce("component", "fp")).select("fp", "group", "least", "rows")
+    whole = members.groupBy("group").agg(F.min("least").alias("component"), F.sum("rows").alias("n"))
+    # A written table, so that a join with it may split a fingerprint that many rows share.
+    return staged(members.join(whole, "group").select("fp", "group", "component", "n"), "fingerprint-components")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                     radius: int = 3) -> DataFrame:
     """One row ``(id, fp, component)`` per document; ``component`` is the smallest id that can be
     reached over links between fingerprints."""
     prints = staged(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
-    distinct = staged(prints.groupBy("fp").agg(F.min("id").alias("least")), "distinct-fingerprints")
-    groups = staged(components(fingerprint_links(distinct.select("fp"), radius)), "groups")
-    members = distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
-        "group", F.coalesce("component", "fp")).select("fp", "group", "least")
-    smallest = members.groupBy("group").agg(F.min("least").alias("component"))
-    # A written table, so that the join below may split a fingerprint that many rows share.
-    answer = staged(members.join(smallest, "group").select("fp", "component"), "fingerprint-components")
-    return prints.join(answer, "fp").select("id", "fp", "component")
+    return prints.join(_grouped(prints, radius), "fp").select("id", "fp", "component")
+
+
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
+                      radius: int = 3) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: that with the smallest id.
+
+    Among rows that share this id, or in a group without ids, the smallest hash of the text decides.
+    """
+    prints = staged(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
+    members = staged(prints.join(_grouped(prints, radius).where("n > 1"), "fp").select("id", "key", "group", "component"), "group-members")
+    first = members.where("id <=> component").groupBy("group").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("n"))
+    first = staged(first, "first-members")
+    # A table of its own, so that Spark knows its size and moves the texts only if it is large.
+    later = staged(members.join(first, "group").where("not (id <=> component) or key != first").select("id", "key"), "later-members")
+    same = docs[id_col].cast("long").eqNullSafe(later["id"]) & (F.xxhash64(docs[text_col]) == later["key"])
+    kept = docs.join(later, same, "left_anti")
+    # Rows are unique as a rule; only where ids repeat within a group do equal rows need a pass of their own.
+    return kept.dropDuplicates([id_col, text_col]) if first.where("n > 1").head(1) else kept
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import zlib
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,9 +128,9 @@ def learn(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col:
     # At most twice SAMPLE ids, and the features of their texts.
     texts = docs.select(id_col, F.col(text_col).cast("binary").alias("text")).join(F.broadcast(chosen), id_col)
 
-    @F.pandas_udf("array<float>")
-    def seen(text: pd.Series) -> pd.Series:
-        return text.map(features)
+    @F.arrow_udf("array<float>")
+    def seen(text: pa.Array) -> pa.Array:
+        return pa.array([features(t.as_py()) for t in text], pa.list_(pa.float32()))
 
     found = texts.select("good", "least", seen("text").alias("f")).toArrow()
     rows = found["f"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
@@ -143,9 +143,9 @@ def quality_score(text: Column, model: QualityModel | None) -> Column:
     if model is None:
         return F.lit(1.0)
 
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.score(np.stack([features(t) for t in texts]))) if len(texts) else pd.Series([], dtype=float)
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        return pa.array([float(model.score(features(t.as_py()))) for t in texts], pa.float64())
 
     return scored(text.cast("binary"))
 

@@ -26,6 +26,14 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark, monkeypatch):
     assert sorted(map(tuple, dc.leaks(docs, benchmark).select("doc_id", "item_id").collect())) == sorted(want)
 
 
+def test_items_and_documents_without_ids(spark):
+    text = " ".join(f"word{i}" for i in range(20))
+    docs = spark.createDataFrame([(None, text), (None, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, text, "x"), (None, text, "x"), (1, text + " more", "y")], "item_id long, text string, passage string")
+    found = dc.leaks(docs, benchmark).select("doc_id", "item_id", "doc_word", "agreeing_words").collect()
+    assert sorted(map(tuple, found), key=str) == [(None, 1, 0, 20), (None, None, 0, 20)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")

@@ -61,3 +61,19 @@ def test_groups_equal_brute_force(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    # Made-up texts: two groups whose smallest id is the same, a group without ids, and repeated rows.
+    rng = random.Random(6)
+    first, second, third, single = (" ".join(f"w{rng.randrange(999)}" for _ in range(400)) for _ in range(4))
+    near = lambda text: text + " w1"
+    rows = [(1, first), (5, near(first)), (1, second), (3, second), (None, second), (None, third), (None, near(third)),
+            (7, single), (7, single), (None, None), (9, ""), (8, " ")]
+    docs = spark.createDataFrame([(*r, "x", 2) for r in rows], "doc_id long, text string, key string, n int")
+    kept = nd.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    found = [(r["doc_id"], r["text"]) for r in kept.collect()]
+    assert len(found) == 5 and {(1, first), (1, second), (7, single), (8, " ")} < set(found)
+    assert sum(i is None and t in (third, near(third)) for i, t in found) == 1
+    assert nd.one_of_each_group(docs.limit(0)).count() == 0
