@@ -1,15 +1,15 @@
 """Benchmark passages in training documents, found by spaced seeds.
 
 A seed is the hash of the words at fixed positions of a window; the other positions are
-ignored. The two masks share no position, so any single substitution within a window leaves
-one seed whole. Seeds of all windows of the documents are joined with those of the benchmark.
+ignored. Of any two positions some mask ignores both, so up to two substitutions within a window
+leave one seed whole; no stretch that counts as leaked has more. Seeds of all windows of the documents are joined with those of the benchmark.
 A hit fixes how the two texts line up; there their words are compared one by one, and the
 passage counts as leaked when a stretch of ``STRETCH`` words agrees in four of five. All this
 happens where a document is read, so its text is never shuffled; a benchmark too large to send
 to every executor is taken in blocks.
 
-Defined cases: words are runs of letters and digits, lower-cased. Null and empty texts, and
-items shorter than a window, match nothing. Repeated documents are each reported once per item.
+Defined cases: words are runs of letters and digits, lower-cased. Null and empty texts
+match nothing. Items shorter than a window are found by a hash of all their words, so only whole. Repeated documents are each reported once per item.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sightline.llm.common import bound, staged
 from sightline.sources.tables import read_table
 
-MASKS = ((0, 1, 3, 6, 8), (2, 4, 5, 7, 9))
+MASKS = ((0, 1, 2, 6, 8), (0, 1, 2, 7, 9), (0, 3, 4, 5, 9), (1, 2, 3, 4, 5), (3, 6, 7, 8, 9), (4, 5, 6, 7, 8))
 SPAN = 10
 STRETCH = 13
 SIMILARITY = 0.8
@@ -48,20 +48,36 @@ def seeds(texts: DataFrame) -> DataFrame:
     return windows.select("*", F.explode(F.array(*masked)).alias("seed"))
 
 
+def whole_seeds(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """``texts`` once for every run of as many words as one of ``lengths``, with its place ``at`` and the
+    ``seed`` of all its words."""
+
+    def runs(n: int) -> Column:
+        places = F.filter(F.sequence(F.lit(0), F.size("h")), lambda at: at + n <= F.size("h"))
+        return F.transform(places, lambda at: F.struct(at.alias("at"), F.xxhash64(F.lit(n), F.slice("h", at + 1, n)).alias("seed")))
+
+    found = texts.where(F.col("h").isNotNull()).select("*", F.explode(F.flatten(F.array(*map(runs, lengths)))).alias("run"))
+    return found.select(*texts.columns, "run.at", "run.seed")
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id",
           text_col: str = "text") -> DataFrame:
     """One row per document and benchmark item whose passage it holds: where the item would begin in
     the document (``doc_word``), its words, how many agree, and the best stretch's agreement."""
     texts = docs.select(F.col(id_col).alias("doc"), hashed(F.col(text_col)).alias("h"))
-    items = benchmark.select(F.col(item_col).alias("item"), hashed(F.col(text_col)).alias("h"))
+    items = benchmark.where(F.col(text_col).rlike(r"[\p{L}\p{N}]")).select(F.col(item_col).alias("item"), hashed(F.col(text_col)).alias("h"))
     # Each item's words are stored once; its seeds refer to them by a key.
-    items = staged(items.where(F.size("h") >= SPAN).distinct().withColumn("passage", F.xxhash64("item", "h")), "benchmark-items")
-    known = staged(seeds(items).select("passage", F.col("at").alias("item_at"), "seed"), "benchmark-seeds")
+    items = staged(items.distinct().withColumn("passage", F.xxhash64("item", "h")), "benchmark-items")
+    short = items.where(F.size("h") < SPAN)
+    lengths = [r[0] for r in short.select(F.size("h")).distinct().collect()]
+    whole = short.select("passage", F.lit(0).alias("item_at"), F.xxhash64(F.size("h"), "h").alias("seed"))
+    known = staged(seeds(items).select("passage", F.col("at").alias("item_at"), "seed").unionByName(whole), "benchmark-seeds")
+    places = seeds(texts).unionByName(whole_seeds(texts, lengths)) if lengths else seeds(texts)
     blocks = max(1, -(-known.count() // BROADCAST_SEEDS))
     found = []
     for block in range(blocks):
         own = F.pmod("passage", F.lit(blocks)) == block
-        hits = seeds(texts).join(F.broadcast(known.where(own)), "seed")
+        hits = places.join(F.broadcast(known.where(own)), "seed")
         lined_up = hits.select("doc", "passage", "h", (F.col("at") - F.col("item_at")).alias("doc_word"))
         both = lined_up.join(F.broadcast(items.where(own).withColumnRenamed("h", "b")), "passage")
         found.append(both.select("doc", "item", "doc_word", F.size("b").alias("item_words"), _agreement(F.col("h")).alias("same")))

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import itertools
 import random
 
 from sightline.llm import decontamination as dc
@@ -9,7 +10,7 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark, monkeypatch):
     rng = random.Random(3)
     some = lambda n: [f"w{rng.randrange(500)}" for _ in range(n)]
     items = [some(30) for _ in range(12)] + [some(5)]
-    rows, want = [(100, None), (101, ""), (102, " ".join(items[12] + some(60)))], set()
+    rows, want = [(100, None), (101, ""), (102, " ".join(items[12] + some(60)))], {(102, 12)}
     for i, item in enumerate(items[:12]):
         passage = item[:]
         for at in range(i % 5, 30, 7):  # a substitution in every seven words
@@ -26,6 +27,17 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark, monkeypatch):
     assert sorted(map(tuple, dc.leaks(docs, benchmark).select("doc_id", "item_id").collect())) == sorted(want)
 
 
+def test_any_two_substitutions_in_a_short_passage_leave_it_found(spark):
+    rows, items = [], []
+    for n in (10, 13):
+        items.append((n, " ".join(f"word{i}" for i in range(100 * n, 100 * n + n))))
+        for a, b in itertools.combinations(range(n), 2):
+            changed = ["other" if i in (a, b) else w for i, w in enumerate(items[-1][1].split())]
+            rows.append((1000 * n + 20 * a + b, " ".join(["before", *changed, "after"])))
+    found = dc.leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i // 1000) for i, _ in rows}
+
+
 def test_items_and_documents_without_ids(spark):
     text = " ".join(f"word{i}" for i in range(20))
     docs = spark.createDataFrame([(None, text), (None, None)], "doc_id long, text string")
