@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sightline.llm.common import staged
+from sightline.llm.common import staged, word_hashes
 from sightline.sources.tables import read_table
 
 LONGEST = 5
@@ -34,42 +34,45 @@ TOP = 2000
 SHARDS = 16
 # Bits of the table of frequent phrases, as a power of two.
 TABLE_BITS = 27
-# Words that a task counts at once.
-HELD = 1 << 20
+# Bytes of text that a task counts at once.
+HELD = 1 << 23
 
 # A-Z become a-z, every mark or line break that ends a piece becomes a full stop, and a tab a space.
 _FOLD = bytes(ord(".") if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_STOP = b"."
 
 
-def split_words(text: bytes | None) -> list[bytes]:
-    """The words of a text, with a full stop after each piece."""
-    return [*(text or b"").translate(_FOLD).replace(_STOP, b" . ").split(), _STOP]
+def folded(text: bytes | None) -> bytes:
+    """A text with its words parted by spaces, and a full stop as a word of its own after each piece."""
+    return (text or b"").translate(_FOLD).replace(b".", b" . ") + b" . "
 
 
-def phrase_hashes(words: list[bytes], lang: str) -> list[np.ndarray]:
-    """For each length from 1, the hash of the phrase that begins at each word, and 0 where it would leave its piece."""
-    own = np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), ">u8").astype(np.uint64)
-    own[np.fromiter(map(_STOP.__eq__, words), bool, len(words))] = 0
+def phrase_hashes(text: bytes, lang: str) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Start and end of every word of a folded text, and for each length from 1 the hash of the phrase that begins
+    there: 0 where it would leave its piece."""
+    starts, ends, own = word_hashes(text)
+    own[np.frombuffer(text, np.uint8)[starts] == ord(".")] = 0
     found = [np.where(own > 0, (own ^ np.uint64(xxhash.xxh64_intdigest(lang))) * _MIX, 0)]
     for size in range(1, LONGEST):
         last = np.concatenate([own[size:], np.zeros(min(size, len(own)), np.uint64)])
         mixed = (found[-1] ^ found[-1] >> np.uint64(29)) * _MIX + last
         found.append(np.where((found[-1] > 0) & (last > 0), mixed ^ mixed >> np.uint64(32), 0))
-    return found
+    return starts, ends, found
 
 
-def _held(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[str, list[bytes]]]:
-    """The words of many texts of one language at a time."""
+def _held(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[str, bytes]]:
+    """The folded texts of one language at a time, joined up to about ``most`` bytes."""
     held: dict[str, list[bytes]] = {}
+    sizes: dict[str, int] = {}
     for batch in batches:
-        for lang, text in zip(*batch.columns):
-            words = held.setdefault(lang.as_py(), [])
-            words += split_words(text.as_py())
-            if len(words) >= most:
-                yield lang.as_py(), held.pop(lang.as_py())
-    yield from held.items()
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            text = folded(text.as_py())
+            held.setdefault(lang, []).append(text)
+            sizes[lang] = sizes.get(lang, 0) + len(text)
+            if sizes[lang] >= most:
+                yield lang, b"".join(held.pop(lang))
+                sizes[lang] = 0
+    yield from ((lang, b"".join(texts)) for lang, texts in held.items())
 
 
 def _marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -96,8 +99,8 @@ def locally_frequent(texts: DataFrame, size: int, shorter: np.ndarray | None, su
     most = HELD
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words in _held(batches, most):
-            found = phrase_hashes(words, lang)
+        for lang, text in _held(batches, most):
+            *_, found = phrase_hashes(text, lang)
             hashes = found[size - 1]
             if shorter is not None:
                 known = _marked(shorter, found[size - 2])
@@ -122,13 +125,13 @@ def phrase_counts(texts: DataFrame, candidates: np.ndarray, support: int) -> Dat
     most = HELD
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words in _held(batches, most):
-            found = phrase_hashes(words, lang)
+        for lang, text in _held(batches, most):
+            starts, ends, found = phrase_hashes(text, lang)
             phrases, sizes, counts = [None], [0], [np.count_nonzero(found[0])]
             for size, hashes in enumerate(found, 1):
                 at = np.flatnonzero(_marked(candidates, hashes))
                 _, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
-                phrases += (b" ".join(words[i:i + size]) for i in at[first])
+                phrases += (b" ".join(text[starts[i]:ends[i + size - 1]].split()) for i in at[first])
                 sizes += [size] * len(n)
                 counts += n.tolist()
             yield pa.record_batch([pa.array([lang] * len(sizes)), pa.array(phrases, pa.binary()), pa.array(sizes, pa.int32()), pa.array(counts, pa.int64())],

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.session import staging_path
 
+_BYTES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
+_STEP = np.uint64(0x9E3779B97F4A7C17)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet below the shared folder and read back.
 
@@ -98,3 +103,21 @@ def bucket_blocks(dealt: DataFrame, buckets: DataFrame, keys: list[str], value:
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
             .groupBy(*keys, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
             .agg(F.collect_set(value).alias("members")).select("members"))
+
+
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and 64-bit hash of every word of a text whose words are parted by spaces only.
+
+    The hash is a polynomial in a fixed random number per byte value, worked out for all words at once.
+    """
+    codes = np.frombuffer(text, np.uint8)
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], codes == 32, [True]])))
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return starts, ends, np.empty(0, np.uint64)
+    lengths = ends - starts
+    powers = np.multiply.accumulate(np.full(lengths.max(), _STEP))
+    inside = np.arange(lengths.sum())
+    before = np.cumsum(lengths) - lengths
+    values = _BYTES[codes[codes != 32]] * powers[inside - np.repeat(before, lengths)]
+    return starts, ends, np.add.reduceat(values, before)

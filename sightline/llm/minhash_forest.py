@@ -35,7 +35,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sightline.llm.common import components, staged
+from sightline.llm.common import components, staged, word_hashes
 from sightline.sources.tables import read_table
 
 SHINGLE = 2
@@ -55,6 +55,8 @@ CHUNK = 2048
 # Whole sets handed on at once.
 SETS = 200
 
+# A-Z become a-z, white space a space.
+_FOLD = bytes(32 if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 63, TREES * LEVELS, np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ODD = np.uint64(0xD6E8FEB86659FD93)
@@ -62,11 +64,10 @@ _ODD = np.uint64(0xD6E8FEB86659FD93)
 
 def shingle_set(text: bytes | None, shingle: int = SHINGLE) -> np.ndarray:
     """The sorted hashes of a text's distinct word shingles."""
-    words = (text or b"").lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    h = np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), ">u8").astype(np.uint64)
-    size = min(shingle, len(words))
+    h = word_hashes((text or b"").translate(_FOLD))[2]
+    if not len(h):
+        return h
+    size = min(shingle, len(h))
     out = h[:len(h) - size + 1] * _MIX
     for i in range(1, size):
         out = (out ^ (out >> np.uint64(29)) ^ h[i:len(h) - size + 1 + i]) * _MIX

@@ -46,7 +46,7 @@ def made_up_rows() -> list[tuple]:
     return rows + [(1, None, "en", "x", 1), (2, "", "fr", "x", 1), (3, "...", None, "x", 1)]
 
 
-@pytest.mark.parametrize("held, bits", [(1 << 20, 27), (50, 15)])
+@pytest.mark.parametrize("held, bits", [(1 << 20, 27), (400, 15)])
 def test_phrases_equal_brute_force(spark, monkeypatch, held, bits):
     monkeypatch.setattr(co, "HELD", held)
     monkeypatch.setattr(co, "TABLE_BITS", bits)
