@@ -35,7 +35,7 @@ SHARDS = 16
 # Bits of the table of frequent phrases, as a power of two.
 TABLE_BITS = 27
 # Bytes of text that a task counts at once.
-HELD = 1 << 23
+HELD = 1 << 21
 
 # A-Z become a-z, every mark or line break that ends a piece becomes a full stop, and a tab a space.
 _FOLD = bytes(ord(".") if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
