@@ -16,7 +16,7 @@ from sightline.functions import vocab
 # Unicode white space, including tabs and no-break spaces.
 _BLANK = r"(?U)^\s*$"
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
-_COUNT = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
+_NUMBER = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
 _PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 
 
@@ -50,7 +50,8 @@ def species_id(c: Column) -> Column:
 def decimal_comma(c: Column, name: str = "value") -> Column:
     """Parse a number written with a decimal comma or point; unreadable text fails the job."""
     text = F.translate(c.cast("string"), ",", ".")
-    parsed = text.try_cast("double")
+    # Spark also casts text such as '60.1d', which is no number here.
+    parsed = F.when(text.rlike(_NUMBER), text.try_cast("double"))
     return F.when(text.isNotNull() & parsed.isNull(),
                   F.raise_error(F.concat(F.lit(f"unreadable {name}: "), text))).otherwise(parsed)
 
@@ -60,7 +61,7 @@ def individual_count(c: Column) -> Column:
     point and truncated toward zero. Text that is no number fails the job."""
     head = F.translate(F.substring_index(c, "/", 1), ",", ".")
     # Spark also casts text such as '7d' or 'Infinity', which is no count.
-    parsed = F.when(head.rlike(_COUNT), head.try_cast("double"))
+    parsed = F.when(head.rlike(_NUMBER), head.try_cast("double"))
     checked = F.when(c.isNotNull() & parsed.isNull(),
                      F.raise_error(F.concat(F.lit("unreadable individualCount: "), c))).otherwise(parsed)
     return F.when(c.isNull(), F.lit(1).cast("long")).otherwise(checked.cast("long"))

@@ -135,6 +135,24 @@ def part_covers(edges: Column, px: Column, py: Column) -> Column:
     return on_boundary | (crossings % 2 == 1)
 
 
+def odd_crossings(edges: Column, px: Column, py: Column, qx: Column, qy: Column) -> Column:
+    """True when the way from p to q, first along x and then along y, crosses an odd number of edges, so
+    that exactly one of both points lies inside. Edges that do not meet the rectangle of p and q may be left out."""
+
+    def along_y(e: Column) -> Column:
+        y_at = e["y1"] + (qx - e["x1"]) * (e["y2"] - e["y1"]) / (e["x2"] - e["x1"])
+        return F.when((e["x1"] > qx) != (e["x2"] > qx), (y_at <= py) != (y_at <= qy)).otherwise(F.lit(False))
+
+    crossed = F.filter(edges, lambda e: (_crosses(e, px, py) != _crosses(e, qx, py)) != along_y(e))
+    return F.size(crossed) % 2 == 1
+
+
+def covers_from(part: Column, px: Column, py: Column, qx: Column, qy: Column) -> Column:
+    """Whether a part covers p, by the edges near p and whether the part has q inside (``part.inside``)."""
+    on_boundary = F.exists(part["edges"], lambda e: _on_edge(e, px, py))
+    return on_boundary | (part["inside"] != odd_crossings(part["edges"], px, py, qx, qy))
+
+
 def polygon_covers(parts: Column, px: Column, py: Column) -> Column:
     """True when any part of a (multi)polygon covers the point."""
     return F.exists(parts, lambda p: part_covers(p, px, py))

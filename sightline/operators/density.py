@@ -10,12 +10,14 @@ one aggregation pass and enter the plan as literals (four numbers).
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions import geo
-from sightline.session import checkpointed
+from sightline.session import checkpointed, staging_path
 
 
 def mercator_points(rows: DataFrame, key: str = "export_row") -> DataFrame:
@@ -63,6 +65,60 @@ def density_equalize(raster: DataFrame, value: str = "count") -> DataFrame:
     return raster.join(F.broadcast(cdf), value).select("ix", "iy", value, "intensity")
 
 
+def _map_pixels(zoom: int) -> int:
+    return 256 << zoom
+
+
+def tile_pyramid(points: DataFrame, zooms: Sequence[int], x: str = "x_webmercator", y: str = "y_webmercator") -> DataFrame:
+    """The rows per map pixel at every zoom, ``(zoom, px, py, count)``, as a stored table.
+
+    The map is the Web Mercator square of ``256 * 2**zoom`` pixels a side, counted from its north-west corner.
+    Points are read once, for the deepest zoom; each other zoom adds up the pixels of the next deeper one. The
+    table is laid out by zoom and by tiles of 256 pixels, so that a viewport reads few of its files and row groups.
+    """
+    spark, deepest = points.sparkSession, max(zooms)
+    edge, side = math.pi * geo.WEB_MERCATOR_R, _map_pixels(deepest)
+    pixel = lambda v: F.least(F.floor(v / F.lit(2 * edge) * F.lit(side)), F.lit(side - 1)).cast("long")
+    level = checkpointed(points.where((F.abs(x) <= edge) & (F.abs(y) <= edge)).groupBy(
+        pixel(F.col(x) + edge).alias("px"), pixel(F.lit(edge) - F.col(y)).alias("py")).agg(F.count(F.lit(1)).alias("count")))
+    path = staging_path(spark, "tile-counts")
+    for zoom in range(deepest, min(zooms) - 1, -1):
+        if zoom < deepest:
+            level = checkpointed(level.groupBy(F.shiftright("px", 1).alias("px"), F.shiftright("py", 1).alias("py")).agg(F.sum("count").alias("count")))
+        if zoom in zooms:
+            tile = [F.shiftright("py", 8), F.shiftright("px", 8), "py", "px"]
+            level.repartitionByRange(*tile).sortWithinPartitions(*tile).write.parquet(f"{path}/zoom={zoom}")
+    return spark.read.schema("px long, py long, count long, zoom int").option("basePath", path).parquet(path)
+
+
+def _corner_pixel(lon: float, lat: float, zoom: int) -> tuple[int, int]:
+    """The pixel of a point in degrees; beyond the map, the number that its grid would have there."""
+    side = _map_pixels(zoom)
+    x = math.radians(lon) / (2 * math.pi) + 0.5
+    y = 0.5 - math.log(math.tan(math.pi / 4 + math.radians(max(-89.9, min(89.9, lat))) / 2)) / (2 * math.pi)
+    return tuple(side - 1 if v == 1 else math.floor(v * side) for v in (x, y))
+
+
+def viewport(pyramid: DataFrame, zooms: Sequence[int], box: tuple[float, float, float, float] | None = None) -> DataFrame:
+    """The stored pixels that a map window shows, with their intensity among those shown at the same zoom.
+
+    ``box`` is west, south, east and north in degrees; without it the whole map is shown.
+    """
+    shown = F.col("zoom").isin(*zooms)
+    if box is not None:
+        west, south, east, north = box
+        windows = []
+        for zoom in zooms:
+            (left, top), (right, bottom) = _corner_pixel(west, north, zoom), _corner_pixel(east, south, zoom)
+            windows.append((F.col("zoom") == zoom) & F.col("px").between(left, right) & F.col("py").between(top, bottom))
+        shown = reduce(Column.__or__, windows)
+    pixels = pyramid.where(shown)
+    hist = pixels.groupBy("zoom", "count").agg(F.count(F.lit(1)).alias("n"))
+    zoom = Window.partitionBy("zoom")
+    share = F.sum("n").over(zoom.orderBy("count").rowsBetween(Window.unboundedPreceding, Window.currentRow)) / F.sum("n").over(zoom)
+    return pixels.join(hist.select("zoom", "count", share.alias("intensity")), ["zoom", "count"]).select("zoom", "px", "py", "count", "intensity")
+
+
 def nearest_neighbour_distance(raster: DataFrame, reach: int) -> DataFrame:
     """Chebyshev distance from each pixel to its nearest other pixel, null beyond ``reach``.
 

@@ -1,28 +1,35 @@
 """Spatial operators: point parsing, search envelope, reprojection, polygon overlay,
 envelope pre-filter and lasso selection.
 
-The overlay is an equi-join on grid cells, never a nested loop: each polygon is
-listed once per cell its bounds cover (a small index), each point falls in
-exactly one cell, so every (point, polygon) candidate appears once. Candidates are
-cut by the polygon bounds before the polygon edges are attached, and only then is
-the exact point-in-polygon test run.
+The overlay is an equi-join on the cells of a quadtree, never a nested loop: a polygon
+is listed by cells that lie inside it and by smaller ones along its border, which carry
+only their own edges. A point falls in one cell per level, and in one of a polygon's cells
+at most, so every (point, polygon) candidate appears once. The exact point-in-polygon
+test looks at the edges of that cell alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sightline.functions import geo, vocab
 from sightline.functions.columns import ordinal_rank
+from sightline.session import checkpointed
 
-# Side of the overlay grid cells, in metres.
-DEFAULT_CELL_M = 2000.0
+# Side of the smallest overlay cells, in metres.
+DEFAULT_CELL_M = 250.0
+# Edges of a polygon in one cell below which it is not quartered.
+EDGES_PER_CELL = 16
 # The same in degrees, for polygons drawn on a map.
-DEGREE_CELL = 0.1
-# Polygons and their index are sent to every executor up to this size, and shuffled beyond it.
+DEGREE_CELL = 0.01
+# The polygons' index is sent to every executor up to this size, and shuffled beyond it.
 BROADCAST_MAX_BYTES = 256 << 20
 
 
@@ -88,17 +95,82 @@ def bbox_outline(bbox: DataFrame) -> DataFrame:
     )
 
 
-def _cell(c: Column, size: float) -> Column:
-    return F.floor(c / F.lit(size)).cast("long")
+def _cell(c: Column, size: Column | float) -> Column:
+    return F.floor(c / size).cast("long")
+
+
+def _anchor(size, cx, cy) -> tuple:
+    """The point of a cell from which others in it are told to be inside or outside a polygon. It lies off the
+    round coordinates that vertices tend to have."""
+    return (cx + 0.7236067977) * size, (cy + 0.4142135623) * size
+
+
+def _odd_crossings(e: np.ndarray, px: float, py: float, qx: float, qy: float) -> bool:
+    """The same as :func:`geo.odd_crossings` for edges in columns ``x1, y1, x2, y2``."""
+    x1, y1, x2, y2 = e
+    flat = e[:, (y1 > py) != (y2 > py)]
+    x_at = flat[0] + (py - flat[1]) * (flat[2] - flat[0]) / (flat[3] - flat[1])
+    steep = e[:, (x1 > qx) != (x2 > qx)]
+    y_at = steep[1] + (qx - steep[0]) * (steep[3] - steep[1]) / (steep[2] - steep[0])
+    return bool((np.sum((px < x_at) != (qx < x_at)) + np.sum((y_at <= py) != (y_at <= qy))) % 2)
+
+
+def _meeting(e: np.ndarray, x: float, y: float, size: float) -> np.ndarray:
+    """The edges that share a point with a closed square."""
+    x1, y1, x2, y2 = e
+    near = (np.maximum(x1, x2) >= x) & (np.minimum(x1, x2) <= x + size) & (np.maximum(y1, y2) >= y) & (np.minimum(y1, y2) <= y + size)
+    e = e[:, near]
+    x1, y1, x2, y2 = e
+    sides = np.array([(x2 - x1) * (b - y1) - (y2 - y1) * (a - x1) for a in (x, x + size) for b in (y, y + size)])
+    return e[:, ~((sides > 0).all(0) | (sides < 0).all(0))]
+
+
+def quartered(parts: list[np.ndarray], cell_m: float) -> Iterator[tuple]:
+    """``(level, cx, cy, parts)`` of one polygon, each part as ``(inside, edges)``; see :func:`polygon_cells`."""
+    everything = np.concatenate(parts, 1)
+    (x0, x1), (y0, y1) = ((everything[i::2].min(), everything[i::2].max()) for i in (0, 1))
+    level = max(0, math.ceil(math.log2(max(x1 - x0, y1 - y0, cell_m) / cell_m)))
+    size = cell_m * 2.0 ** level
+    # From a point beyond the bounds, which is outside every part.
+    waiting = [(level, cx, cy, (x1 + size, y1 + size), [(False, e) for e in parts])
+               for cx in range(math.floor(x0 / size), math.floor(x1 / size) + 1) for cy in range(math.floor(y0 / size), math.floor(y1 / size) + 1)]
+    while waiting:
+        level, cx, cy, known, parts = waiting.pop()
+        size = cell_m * 2.0 ** level
+        anchor = _anchor(size, cx, cy)
+        parts = [(inside != _odd_crossings(e, *anchor, *known), _meeting(e, cx * size, cy * size, size)) for inside, e in parts]
+        parts = [(inside, e) for inside, e in parts if inside or e.size]
+        if filled := [p for p in parts if not p[1].size]:
+            yield level, cx, cy, filled[:1]
+        elif parts and (not level or sum(e.shape[1] for _, e in parts) <= EDGES_PER_CELL):
+            yield level, cx, cy, parts
+        elif parts:
+            waiting += ((level - 1, 2 * cx + i, 2 * cy + j, anchor, parts) for i in (0, 1) for j in (0, 1))
 
 
 def polygon_cells(polys: DataFrame, cell_m: float = DEFAULT_CELL_M) -> DataFrame:
-    """One row per (polygon, grid cell) its bounds cover: the overlay's join index."""
-    return polys.where(F.col("xmin").isNotNull()).select(
-        "OBJECTID", "xmin", "ymin", "xmax", "ymax",
-        F.explode(F.sequence(_cell(F.col("xmin"), cell_m), _cell(F.col("xmax"), cell_m))).alias("cx"),
-        F.sequence(_cell(F.col("ymin"), cell_m), _cell(F.col("ymax"), cell_m)).alias("_cys"),
-    ).select("OBJECTID", "xmin", "ymin", "xmax", "ymax", "cx", F.explode("_cys").alias("cy"))
+    """The overlay's index: cells of a quadtree that together hold every polygon, ``(OBJECTID, ecotype, level, cx, cy, parts)``.
+
+    A polygon starts in the few cells as large as itself. A cell that its border passes is quartered until it
+    holds at most ``EDGES_PER_CELL`` edges or is ``cell_m`` wide; a cell wholly inside stays as it is, without edges.
+    So a polygon takes rows for its border, not for its area. Each part has the edges that meet the cell, and
+    whether the cell's anchor lies inside.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, ecotype, shape in zip(*batch.columns):
+                parts = [np.array([part.values.field(n).to_numpy() for n in ("x1", "y1", "x2", "y2")]) for part in shape if len(part.values)]
+                rows = [(key.as_py(), ecotype.as_py(), level, cx, cy, [{"inside": inside, "edges": [dict(zip(("x1", "y1", "x2", "y2"), c)) for c in e.T.tolist()]}
+                                                                       for inside, e in found])
+                        for level, cx, cy, found in (quartered(parts, cell_m) if parts else ())]
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, schema.types)], schema=schema)
+
+    edge = pa.struct([(n, pa.float64()) for n in ("x1", "y1", "x2", "y2")])
+    part = pa.struct([("inside", pa.bool_()), ("edges", pa.list_(edge))])
+    schema = pa.schema([("OBJECTID", pa.int64()), ("ecotype", pa.int32()), ("level", pa.int32()), ("cx", pa.int64()), ("cy", pa.int64()), ("parts", pa.list_(part))])
+    shaped = polys.where(F.col("xmin").isNotNull()).select(F.col("OBJECTID").cast("long"), F.col("ecotype").cast("int"), "edges")
+    return shaped.mapInArrow(listed, from_arrow_schema(schema))
 
 
 def overlay(points: DataFrame, polys: DataFrame, ecotypes: Iterable[int] | None = (4,),
@@ -112,25 +184,23 @@ def overlay(points: DataFrame, polys: DataFrame, ecotypes: Iterable[int] | None
     chosen = polys.where(F.col("edges").isNotNull())
     if ecotypes is not None:
         chosen = chosen.where(F.col("ecotype").isin(*[int(e) for e in ecotypes]))
-    index = polygon_cells(chosen, cell_m)
-    shapes = chosen.select("OBJECTID", F.col("ecotype").alias("ecosystem_type"), "edges")
-    # An edge takes 48 bytes as a row of four numbers, an entry of the index 64.
-    if (chosen.agg(F.sum(F.size(F.flatten("edges")) * 48 + 64)).first()[0] or 0) <= BROADCAST_MAX_BYTES:
-        shapes = F.broadcast(shapes)
-    if index.count() * 64 <= BROADCAST_MAX_BYTES:
+    index = checkpointed(polygon_cells(chosen, cell_m))
+    # An edge takes 48 bytes as a row of four numbers, a cell and its part about 128.
+    edges = F.aggregate("parts", F.lit(0), lambda n, p: n + F.size(p["edges"]))
+    by_level = index.groupBy("level").agg(F.sum(edges * 48 + 128).alias("bytes")).collect()
+    if sum(r["bytes"] for r in by_level) <= BROADCAST_MAX_BYTES:
         index = F.broadcast(index)
     px, py = F.col("x"), F.col("y")
-    candidates = (
-        points.where(px.isNotNull() & py.isNotNull())
-        .withColumn("cx", _cell(px, cell_m)).withColumn("cy", _cell(py, cell_m))
-        .join(index, ["cx", "cy"])
-        .where((px >= F.col("xmin")) & (px <= F.col("xmax")) & (py >= F.col("ymin")) & (py <= F.col("ymax")))
-        .select(key, "x", "y", "OBJECTID", *carry)
-    )
+    sizes = {r["level"]: cell_m * 2.0 ** r["level"] for r in by_level} or {0: cell_m}
+    cells = F.explode(F.array(*(F.struct(F.lit(level).alias("level"), _cell(px, size).alias("cx"), _cell(py, size).alias("cy"))
+                                for level, size in sizes.items())))
+    anchor = _anchor(F.pow(F.lit(2.0), F.col("level")) * cell_m, F.col("cx"), F.col("cy"))
     return (
-        candidates.join(shapes, "OBJECTID")
-        .where(geo.polygon_covers(F.col("edges"), px, py))
-        .select(key, "OBJECTID", F.col("ecosystem_type").cast("int").alias("ecosystem_type"), *carry)
+        points.where(px.isNotNull() & py.isNotNull()).select(key, "x", "y", *carry, cells.alias("_cell"))
+        .select("*", "_cell.*").drop("_cell")
+        .join(index, ["level", "cx", "cy"])
+        .where(F.exists("parts", lambda p: geo.covers_from(p, px, py, *anchor)))
+        .select(key, "OBJECTID", F.col("ecotype").cast("int").alias("ecosystem_type"), *carry)
     )
 
 

@@ -491,6 +491,13 @@ def heat_map(spark: SparkSession, folder: str, max_px: int = 10, threshold: floa
     return density.density_equalize(spread)
 
 
+def heat_map_viewport(spark: SparkSession, folder: str, zooms: Sequence[int] = range(13),
+                      box: tuple[float, float, float, float] | None = None) -> DataFrame:
+    """Point density for a window of the map (west, south, east, north) at each zoom, from stored counts."""
+    points = density.mercator_points(enrich_observations(spark, folder))
+    return density.viewport(density.tile_pyramid(points, zooms), zooms, box)
+
+
 def hexbin_density(spark: SparkSession, folder: str, mode: str = "count") -> DataFrame:
     """Rows or summed individuals per hexagon of a 15-across grid."""
     return density.hexbin(clean_table(spark, folder), mode)

@@ -50,6 +50,12 @@ def test_decimal_comma(spark, text, expected):
         spark, C.decimal_comma, text) is None
 
 
+@pytest.mark.parametrize("text", ["60,1d", "NaN", "", "1,2,3"])
+def test_decimal_comma_refuses_other_text(spark, text):
+    with pytest.raises(Exception, match="unreadable value"):
+        one(spark, C.decimal_comma, text)
+
+
 def test_month_and_year_labels(spark):
     df = spark.createDataFrame([([12, 1, 5, 1, None], 2018, 2021), ([3], 2020, 2020)], "m array<int>, a int, b int")
     rows = df.select(C.month_list_label(F.col("m")).alias("m"), C.year_span_label(F.col("a"), F.col("b")).alias("y")
