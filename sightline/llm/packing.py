@@ -21,12 +21,14 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from sightline.llm.common import ranked, staged
 from sightline.llm.token_counts import byte_symbols
@@ -36,9 +38,8 @@ CAPACITY = 2048
 END = 0
 # How byte-level vocabularies of this kind split a text into words.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Fillings tried before the search settles for the best packing found, and looked at per space.
-VISITS = 20_000
-FILLINGS = 8
+# Steps of the search before it settles for the best packing found.
+VISITS = 500_000
 
 Packing = list[tuple[tuple[int, ...], int]]  # lengths that share a sequence, and how many such sequences
 
@@ -61,11 +62,18 @@ def pieces(docs: DataFrame, vocabulary_file: str, capacity: int = CAPACITY) -> D
         vocabulary = file.read()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(vocabulary).encode_to_numpy
+        fast = encoding(vocabulary)
+
+        def encode(text: str) -> np.ndarray:
+            try:
+                return fast.encode_to_numpy(text, allowed_special="all")
+            except ValueError:  # a run of white space too long for its word pattern
+                return np.array(Tokenizer.from_str(vocabulary).encode(text, add_special_tokens=False).ids, np.uint32)
+
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(text.as_py() or "", allowed_special="all"), END).astype("<u4")
+                ids = np.append(encode(text.as_py() or ""), END).astype("<u4")
                 first = ids.size % capacity or capacity
                 starts = [0, *range(first, ids.size, capacity)]
                 rows += [(doc, i, a, b - a, zlib.crc32(ids[a:b].tobytes()))
@@ -108,41 +116,43 @@ def best_fit(counts: Mapping[int, int], capacity: int) -> Packing:
     return [(held, n) for groups in open_by_room.values() for held, n in groups.items() if n]
 
 
-def fillings(sizes: list[int], counts: Mapping[int, int], room: int) -> list[tuple[int, tuple[int, ...]]]:
-    """Undominated fillings of ``room`` as ``(waste, lengths)``, the least waste first.
+def fillings(counts: Mapping[int, int], room: int) -> Iterator[tuple[int, tuple[int, ...]] | None]:
+    """All undominated fillings of ``room`` as ``(waste, lengths)``, the least waste first, worked out as they are
+    asked for. Each ``None`` between them is a step that led to none.
 
-    A filling is dominated when a left-out piece could take the place of one of its pieces
-    or of two of them and waste less. ``sizes`` is ascending. A filling without waste ends the search.
+    A filling is dominated when a left-out piece could join it, or take the place of one of its pieces or of two
+    of them and waste less. A single piece that fills the room dominates all others.
     """
-    found: list[tuple[int, tuple[int, ...]]] = []
-    steps = 40 * FILLINGS
-
-    def extend(chosen: tuple[int, ...], top: int, left: int) -> bool:
-        nonlocal steps
-        fits = False
-        if counts.get(left, 0) > chosen.count(left) and left <= top:
-            found.append((0, (*chosen, left)))
-            return True
-        for i in range(bisect_right(sizes, min(top, left)) - 1, -1, -1):
-            size = sizes[i]
-            if counts[size] > chosen.count(size):
-                fits = True
-                steps -= 1
-                if extend((*chosen, size), size, left - size) or steps <= 0 or len(found) >= FILLINGS:
-                    return True
-        if not fits and not _dominated(chosen, left, sizes, counts):
-            found.append((left, chosen))
-        return False
-
-    extend((), room, room)
-    return sorted(found, key=lambda f: (f[0], len(f[1]))) or [(room, ())]
+    sizes = sorted(size for size, n in counts.items() if n and size <= room)
+    upto = list(accumulate(size * counts[size] for size in sizes))
+
+    def summing(target: int, top: int) -> Iterator[tuple[int, ...] | None]:
+        if not target:
+            yield ()
+            return
+        for i in range(min(top, bisect_right(sizes, target)) - 1, -1, -1):
+            if upto[i] < target:
+                break
+            for n in range(min(counts[sizes[i]], target // sizes[i]), 0, -1):
+                for rest in summing(target - n * sizes[i], i):
+                    yield None if rest is None else (sizes[i],) * n + rest
+        yield None
+
+    for waste in range(room + 1):
+        for chosen in summing(room - waste, len(sizes)):
+            if chosen is None or _dominated(chosen, waste, sizes, counts):
+                yield None
+                continue
+            yield waste, chosen
+            if chosen == (room,):
+                return
 
 
 def _dominated(chosen: tuple[int, ...], waste: int, sizes: list[int], counts: Mapping[int, int]) -> bool:
     if not waste:
         return False
     pairs = {a + b for i, a in enumerate(chosen) for b in chosen[i + 1:]}
-    for low, high in [(x + 1, x + waste) for x in set(chosen)] + [(x, x + waste) for x in pairs]:
+    for low, high in [(1, waste)] + [(x + 1, x + waste) for x in set(chosen)] + [(x, x + waste) for x in pairs]:
         for i in range(bisect_left(sizes, low), bisect_right(sizes, high)):
             if counts[sizes[i]] > chosen.count(sizes[i]):
                 return True
@@ -164,18 +174,18 @@ def complete_bins(counts: Mapping[int, int], capacity: int = CAPACITY, visits: i
     path: list[tuple[tuple[int, ...], int, int]] = []
     waste, choices, left = 0, [], sum(counts.values())
 
-    def options() -> Iterator[tuple[int, tuple[int, ...]]]:
-        sizes = sorted(size for size, n in counts.items() if n)
-        counts[sizes[-1]] -= 1
-        found = [(w, (sizes[-1], *f)) for w, f in fillings(sizes, counts, capacity - sizes[-1])]
-        counts[sizes[-1]] += 1
-        return iter(found)
+    def options() -> Iterator[tuple[int, tuple[int, ...]] | None]:
+        largest = max(size for size, n in counts.items() if n)
+        others = counts | {largest: counts[largest] - 1}
+        return (found and (found[0], (largest, *found[1])) for found in fillings(others, capacity - largest))
 
     if fewest > bound:
         choices.append(options())
     while choices and visits and fewest > bound:
         visits -= 1
-        lost, held = next(choices[-1], (None, ()))
+        if not (found := next(choices[-1], (None, ()))):
+            continue
+        lost, held = found
         if lost is not None:
             need = Counter(held)
             copies = max(1, min(counts[size] // k for size, k in need.items()) // 2)

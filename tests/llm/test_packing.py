@@ -43,6 +43,12 @@ def test_search_finds_the_fewest_sequences():
         assert sum(n for _, n in found) == fewest_by_brute_force(sorted(items, reverse=True), capacity)
 
 
+def test_search_leaves_the_first_filling_without_waste():
+    # Beside the 10, 7 and 3 fill a sequence, but only 6 and 4 lead to three full ones.
+    found = packing.complete_bins(Counter([10, 9, 9, 8, 7, 6, 4, 4, 3]), 20)
+    assert sum(n for _, n in found) == 3
+
+
 @pytest.fixture(scope="module")
 def vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -50,7 +56,7 @@ def vocabulary() -> str:
 
 def test_pieces_hold_the_tokenizers_ids_and_sequences_have_no_gaps(spark, vocabulary):
     tokenizer = Tokenizer.from_file(vocabulary)
-    texts = [None, "", "a", "a", "Hello, world's  end\n\n", "naïve <|endoftext|> x", "word " * 700, "ab 12!? " * 900]
+    texts = [None, "", "a", "a", "Hello, world's  end\n\n", "naïve <|endoftext|> x", "word " * 700, " " * 1_200_000 + "word", "ab 12!? " * 900]
     rows = [(i if i != 3 else 2, t, 1) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, length int")
     found = packing.packed_documents(docs, vocabulary).collect()
