@@ -9,7 +9,9 @@ happens where a document is read, so its text is never shuffled; a benchmark too
 to every executor is taken in blocks.
 
 Defined cases: words are runs of letters and digits, lower-cased. Null and empty texts
-match nothing. Items shorter than a window are found by a hash of all their words, so only whole. Repeated documents are each reported once per item.
+match nothing. Items shorter than a window are found by a hash of all their words, so
+only whole; items of under five words match only texts that say nothing else. Repeated documents
+are each reported once per item.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from sightline.sources.tables import read_table
 MASKS = ((0, 1, 2, 6, 8), (0, 1, 2, 7, 9), (0, 3, 4, 5, 9), (1, 2, 3, 4, 5), (3, 6, 7, 8, 9), (4, 5, 6, 7, 8))
 SPAN = 10
 STRETCH = 13
+# Items with fewer words are too common to count as a passage; they only match a text that says nothing else.
+SHORTEST = 5
 SIMILARITY = 0.8
 # Benchmark seeds sent to every executor at once; a larger benchmark takes one pass per so many.
 BROADCAST_SEEDS = 1_000_000
@@ -50,10 +54,11 @@ def seeds(texts: DataFrame) -> DataFrame:
 
 def whole_seeds(texts: DataFrame, lengths: list[int]) -> DataFrame:
     """``texts`` once for every run of as many words as one of ``lengths``, with its place ``at`` and the
-    ``seed`` of all its words."""
+    ``seed`` of all its words. Runs shorter than ``SHORTEST`` must be the whole text."""
 
     def runs(n: int) -> Column:
-        places = F.filter(F.sequence(F.lit(0), F.size("h")), lambda at: at + n <= F.size("h"))
+        most = F.size("h") if n >= SHORTEST else F.when(F.size("h") == n, F.lit(n)).otherwise(F.lit(0))
+        places = F.filter(F.sequence(F.lit(0), F.size("h")), lambda at: at + n <= most)
         return F.transform(places, lambda at: F.struct(at.alias("at"), F.xxhash64(F.lit(n), F.slice("h", at + 1, n)).alias("seed")))
 
     found = texts.where(F.col("h").isNotNull()).select("*", F.explode(F.flatten(F.array(*map(runs, lengths)))).alias("run"))

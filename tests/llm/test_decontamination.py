@@ -51,3 +51,10 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert dc.leaks(docs, none).count() == 0
     assert dc.leaks(docs.limit(0), docs.withColumnRenamed("doc_id", "item_id")).count() == 0
+
+
+def test_short_items_leave_ordinary_documents_alone(spark):
+    docs = [(1, "We walked along the river to the next town."), (2, "Town?"), (3, "Quiz: What is the longest river? (3 points)"), (4, "the river bank")]
+    items = [(1, "Town?"), (2, "the river"), (3, "What is the longest river?")]
+    found = dc.leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(2, 1), (3, 3)}
