@@ -38,7 +38,7 @@ def test_ranking_groups_markers_and_boundaries(spark):
     by_group = {}
     for position, name, category, total, group_total, count in found:
         by_group.setdefault(category, []).append((name, total, group_total, count))
-    assert [f[0] for f in found] == [0, 1, 2, 3]
+    assert [f[:3] for f in found] == [(0, "b", "CR"), (1, "c", "NT"), (2, "a", "NT"), (3, "c", "LC")]
     assert by_group == {"CR": [("b", 2, 2, 1)], "NT": [("c", 10, 16, 2), ("a", 6, 16, 2)], "LC": [("c", 10, 10, 1)]}
     summary = {r["group_value"]: (r["GroupTotal"], r["SpeciesCount"], r["FirstSpecies"], r["LastSpecies"]) for r in ranking.group_summary(ranked).collect()}
     assert summary["NT"] == (16, 2, "c", "a")
@@ -61,11 +61,23 @@ def test_species_report_takes_flags_of_the_first_row(spark):
     assert (row["Observasjoner"], row["Individer"], row["Gj_snitt_individer"], row["Reproduksjon"]) == (2, 3, 3.0, 1)
 
 
-def test_seasonal_profile_of_a_single_year(spark):
-    days = [{"Observert_dato": dt.date(2020, 2, 28), "Antall": 4}, {"Observert_dato": dt.date(2020, 2, 29), "Antall": 2}]
-    found = seasonal.seasonal_profile(clean_rows(spark, days), 4)
-    assert found.count() <= 366
-    assert any(dt.date(2024, 2, 29) in r.asDict().values() or "02-29" in str(r) for r in found.collect())
+@pytest.mark.parametrize("w, obs, ind", [
+    (1, [2.0, 1.0, 1.0, 1.0, 2.0], [6.0, 2.0, 9.0, 1.0, 4.0]),
+    (3, [None, 4 / 3, 1.0, 4 / 3, None], [None, 17 / 3, 4.0, 14 / 3, None]),
+    (4, [None, None, 5 / 4, 5 / 4, None], [None, None, 18 / 4, 16 / 4, None]),  # two rows before the centre, one after
+])
+def test_seasonal_means_and_bands(spark, w, obs, ind):
+    # Individuals per sighting by date: 28 February has two years, every other calendar day one.
+    seen = {(2020, 2, 28): [4, 2, 2], (2021, 2, 28): [4], (2020, 2, 29): [2], (2021, 3, 1): [9], (2021, 3, 5): [1], (2019, 3, 6): [3, 1]}
+    days = [{"Observert_dato": dt.date(*d), "Antall": n} for d, counts in seen.items() for n in counts]
+    rows = seasonal.seasonal_profile(clean_rows(spark, days), w).orderBy("day").collect()
+    assert [(r["day"].month, r["day"].day, r["n_years"]) for r in rows] == [(2, 28, 2), (2, 29, 1), (3, 1, 1), (3, 5, 1), (3, 6, 1)]
+    assert [r["rolling_avg_obs"] for r in rows] == [x if x is None else pytest.approx(x) for x in obs]
+    assert [r["rolling_avg_ind"] for r in rows] == [x if x is None else pytest.approx(x) for x in ind]
+    # 3 and 1 sightings: deviation the root of 2, error 1. A single year has no band.
+    assert rows[0]["se_obs"] == pytest.approx(1.0) and rows[0]["se_ind"] == pytest.approx(2.0)
+    assert (rows[0]["lower_obs"], rows[0]["upper_ind"]) == ((pytest.approx(1.0), pytest.approx(8.0)) if w == 1 else (None, None))
+    assert all(r["upper_obs"] is None and r["lower_ind"] is None for r in rows[1:])
 
 
 def test_counts_and_coordinates_that_are_no_numbers(spark):
