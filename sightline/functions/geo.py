@@ -80,6 +80,28 @@ def utm33_to_lonlat(x: Column, y: Column) -> tuple[Column, Column]:
     return F.degrees(lon), F.degrees(lat)
 
 
+def lonlat_to_utm33(lon: Column, lat: Column) -> tuple[Column, Column]:
+    """UTM zone 33N metres of WGS84 degrees, the inverse of :func:`utm33_to_lonlat`."""
+    f = 1 / GRS80_INV_F
+    n, e = f / (2 - f), math.sqrt(f * (2 - f))
+    a_rect = _inverse_series(n)[0]
+    alpha = [
+        n / 2 - 2 * n ** 2 / 3 + 5 * n ** 3 / 16 + 41 * n ** 4 / 180,
+        13 * n ** 2 / 48 - 3 * n ** 3 / 5 + 557 * n ** 4 / 1440,
+        61 * n ** 3 / 240 - 103 * n ** 4 / 140,
+        49561 * n ** 4 / 161280,
+    ]
+    s, away = F.sin(F.radians(lat)), F.radians(lon - UTM33_LON0)
+    t = F.sinh(F.atanh(s) - F.lit(e) * F.atanh(F.lit(e) * s))  # tangent of the conformal latitude
+    xi_p = F.atan2(t, F.cos(away))
+    eta_p = F.asinh(F.sin(away) / F.hypot(t, F.cos(away)))
+    xi, eta = xi_p, eta_p
+    for j, a in enumerate(alpha, start=1):
+        xi = xi + F.lit(a) * F.sin(2 * j * xi_p) * F.cosh(2 * j * eta_p)
+        eta = eta + F.lit(a) * F.cos(2 * j * xi_p) * F.sinh(2 * j * eta_p)
+    return F.lit(UTM_FALSE_EASTING) + F.lit(UTM_K0 * a_rect) * eta, F.lit(UTM_K0 * a_rect) * xi
+
+
 def web_mercator(lon: Column, lat: Column) -> tuple[Column, Column]:
     """Web Mercator metres of WGS84 degrees."""
     x = F.lit(WEB_MERCATOR_R) * F.radians(lon)

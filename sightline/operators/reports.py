@@ -27,27 +27,46 @@ REPORT_FLAGS = [("Ansvarsarter", "Ansvarsart"), ("Andre_spesielt_hensynskrevende
                 ("Prioriterte_arter", "Prioritert")]
 
 
-def species_statistics(clean: DataFrame, species_col: str = "Navn") -> DataFrame:
-    """One statistics row per species name (all null names form one group).
+# Columns that a species takes from its first row in priority order.
+FIRST_ROW = ["Kategori", "Familie", "Orden", *(c for c, _ in REPORT_FLAGS)]
 
-    Kategori, Familie, Orden and the flags come from the group's first row in priority order.
-    Observations are first counted per month and attribute set, with plain sums only; the
-    first rows and the month lists are then taken from those few counts.
+
+def species_months(clean: DataFrame, species_col: str = "Navn") -> DataFrame:
+    """Observations counted per species, month and attribute set, with plain sums only.
+
+    Counts of several parts of a table can be added up, see :func:`merged_months`.
     """
-    attributes = ["Kategori", "Familie", "Orden", *(c for c, _ in REPORT_FLAGS)]
-    monthly = clean.groupBy(
-        species_col, *attributes, "Verdi_M1941", F.year("Observert_dato").alias("_y"), F.month("Observert_dato").alias("_m"),
+    return clean.groupBy(
+        species_col, *FIRST_ROW, "Verdi_M1941", F.year("Observert_dato").alias("_y"), F.month("Observert_dato").alias("_m"),
     ).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("Antall").alias("_sum"), F.count("Antall").alias("_counted"),
         F.min("export_row").alias("_row"),
         F.count_if(F.col("Atferd") == "reproductive").alias("_r"),
         F.count_if(F.col("Atferd") == "possiblereproductive").alias("_p"),
     )
-    agg = monthly.groupBy(species_col).agg(
+
+
+def merged_months(months: DataFrame, species_col: str = "Navn") -> DataFrame:
+    """Stacked results of :func:`species_months`, added up to the counts of all their rows."""
+    sums = [F.sum(c).alias(c) for c in ("_n", "_sum", "_counted", "_r", "_p")]
+    return months.groupBy(species_col, *FIRST_ROW, "Verdi_M1941", "_y", "_m").agg(F.min("_row").alias("_row"), *sums)
+
+
+def species_statistics(clean: DataFrame, species_col: str = "Navn") -> DataFrame:
+    """One statistics row per species name (all null names form one group)."""
+    return statistics_of_months(species_months(clean, species_col), species_col)
+
+
+def statistics_of_months(months: DataFrame, species_col: str = "Navn") -> DataFrame:
+    """The statistics of each species from its monthly counts.
+
+    Kategori, Familie, Orden and the flags come from the group's first row in priority order.
+    """
+    agg = months.groupBy(species_col).agg(
         F.sum("_n").alias("Observasjoner"),
         F.coalesce(F.sum("_sum"), F.lit(0)).cast("long").alias("Individer"),
         (F.sum("_sum") / F.nullif(F.sum("_counted"), F.lit(0))).alias("Gj_snitt_individer"),
-        F.min_by(F.struct(*attributes), F.struct(*priority_key(key_col="_row"))).alias("_first"),
+        F.min_by(F.struct(*FIRST_ROW), F.struct(*priority_key(key_col="_row"))).alias("_first"),
         F.min("_y").alias("_y0"), F.max("_y").alias("_y1"), F.collect_set("_m").alias("_months"),
         F.sum("_r").alias("Reproduksjon"), F.sum("_p").alias("Mulig_reproduksjon"),
     ).select("*", "_first.*")

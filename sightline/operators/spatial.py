@@ -252,17 +252,30 @@ def polygon_values(pairs: DataFrame, polys: DataFrame) -> DataFrame:
         "OBJECTID", "ecotype", "Verdi_M1941", *map(zero, ("value_species", "species", "observations")))
 
 
-def selected_positions(clean: DataFrame, selections: DataFrame) -> DataFrame:
-    """``(selection_id, position)`` of the rows that each saved selection picks, by their positions or
-    by the polygon drawn on the map, each row once per selection."""
+def drawn_regions(selections: DataFrame) -> DataFrame:
+    """The polygons of saved selections in degrees, as the overlay reads them, with ``OBJECTID`` for ``selection_id``.
+
+    Regions with a null in them or fewer than three corners are left out.
+    """
     corners = F.transform("region", lambda c: F.array(c["longitude"], c["latitude"]))
     closed = F.when(F.element_at("region", 1) == F.element_at("region", -1), 1).otherwise(0)
     unread = F.exists("region", lambda c: c.isNull() | c["longitude"].isNull() | c["latitude"].isNull())
-    drawn = selections.where((F.size("region") > 2) & ~unread).where(F.size("region") - closed > 2).select(
+    return selections.where((F.size("region") > 2) & ~unread).where(F.size("region") - closed > 2).select(
         F.col("selection_id").alias("OBJECTID"), F.lit(0).alias("ecotype"), F.array(geo.ring_edges(corners)).alias("edges"),
         F.array_min("region.longitude").alias("xmin"), F.array_max("region.longitude").alias("xmax"),
         F.array_min("region.latitude").alias("ymin"), F.array_max("region.latitude").alias("ymax"))
-    points = clean.select("position", F.col("longitude").alias("x"), F.col("latitude").alias("y"))
-    inside = overlay(points, drawn, None, DEGREE_CELL, "position").select(F.col("OBJECTID").alias("selection_id"), "position")
+
+
+def rows_in_regions(clean: DataFrame, selections: DataFrame, key: str, carry: Sequence[str] = ()) -> DataFrame:
+    """``selection_id`` and ``key`` of the rows inside each selection's polygon, with the columns named in ``carry``."""
+    points = clean.select(key, F.col("longitude").alias("x"), F.col("latitude").alias("y"), *carry)
+    inside = overlay(points, drawn_regions(selections), None, DEGREE_CELL, key, carry)
+    return inside.select(F.col("OBJECTID").alias("selection_id"), key, *carry)
+
+
+def selected_positions(clean: DataFrame, selections: DataFrame) -> DataFrame:
+    """``(selection_id, position)`` of the rows that each saved selection picks, by their positions or
+    by the polygon drawn on the map, each row once per selection."""
+    inside = rows_in_regions(clean, selections, "position")
     picked = selections.select("selection_id", F.explode("positions").alias("position"))
     return inside.unionByName(picked).distinct()

@@ -176,15 +176,29 @@ def snapshot_delta(observations: DataFrame, payloads: DataFrame) -> DataFrame:
     return wanted.join(bounded_broadcast(stored, bound=payloads), "scientificNameId", "left_anti")
 
 
-def fetch_failures(requests: DataFrame) -> DataFrame:
-    """Ids that no request of a refresh got a usable document for, per role they were asked for.
+def usable_answer() -> Column:
+    """True for an answer with a status below 400 and a body that is a JSON object with a field."""
+    shape = F.schema_of_variant(F.try_parse_json("body"))
+    return F.coalesce((F.col("http_status") < 400) & shape.startswith("OBJECT<") & (shape != "OBJECT<>"), F.lit(False))
+
+
+def refreshed_snapshot(payloads: DataFrame, requests: DataFrame) -> DataFrame:
+    """The stored documents with each id's last usable answer in place of its document.
 
-    An answer is usable when its status is below 400 and its body is a JSON object with a field.
+    Failed and empty answers change nothing, and neither does applying the same answers again.
     """
-    shape = F.schema_of_variant(F.try_parse_json("body"))
-    usable = F.coalesce((F.col("http_status") < 400) & shape.startswith("OBJECT<") & (shape != "OBJECT<>"), F.lit(False))
+    stored = payloads.select("scientificNameId", F.struct(
+        F.lit(False).alias("answered"), "fetched_at", F.lit(None).cast("long").alias("request_id"), "http_status", "body").alias("row"))
+    answers = requests.where(usable_answer()).select("scientificNameId", F.struct(
+        F.lit(True).alias("answered"), F.col("requested_at").alias("fetched_at"), "request_id", "http_status", "body").alias("row"))
+    newest = stored.unionByName(answers).groupBy("scientificNameId").agg(F.max("row").alias("row"))
+    return newest.select("scientificNameId", "row.fetched_at", "row.http_status", "row.body")
+
+
+def fetch_failures(requests: DataFrame) -> DataFrame:
+    """Ids that no request of a refresh got a usable document for, per role they were asked for."""
     per_role = requests.groupBy("role", "scientificNameId").agg(
-        F.count(F.lit(1)).alias("requests"), F.max(usable).alias("_usable"),
+        F.count(F.lit(1)).alias("requests"), F.max(usable_answer()).alias("_usable"),
         F.max(F.struct("requested_at", "request_id", "http_status")).alias("_last"))
     failing = per_role.groupBy("scientificNameId").agg(F.max("_usable").alias("_any")).where(~F.col("_any"))
     status = F.col("_last.http_status")

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.columns import individual_count
-from sightline.operators import density, quality, ranking, reports, seasonal, spatial
+from sightline.operators import density, quality, ranking, regions, reports, seasonal, sites, spatial
 from sightline.operators.cleaning import missing_names as _missing_names
 from sightline.operators.cleaning import backfill_names, missing_names_order, priority_key, value_rank
 from sightline.operators.conservation import criteria_conflicts as _criteria_conflicts
 from sightline.operators.conservation import criteria_join, criteria_summary, normalize_criteria, redlist_value
 from sightline.operators.taxonomy import (
-    fetch_failures, hierarchy, parse_documents, parent_names, snapshot_delta, taxonomy_lookup, unresolved_lookups, vernacular,
+    fetch_failures, hierarchy, parse_documents, parent_names, refreshed_snapshot, snapshot_delta, taxonomy_lookup, unresolved_lookups,
+    vernacular,
 )
 from sightline.plans.enrich import DEFAULT_FILTER_YEAR, enriched, run_enrichment, stored_positions, with_taxonomy
 from sightline.session import checkpointed, staging_path, with_positions
@@ -190,6 +191,13 @@ def taxon_fetch_failures(spark: SparkSession, folder: str) -> DataFrame:
     return fetch_failures(tables.read_table(spark, folder, "taxon_requests"))
 
 
+def taxon_snapshot_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The stored taxon documents with the answers of a finished refresh, written as a table to ``output``."""
+    output = output or staging_path(spark, "taxon-payloads")
+    refreshed_snapshot(tables.taxon_payloads(spark, folder), tables.read_table(spark, folder, "taxon_requests")).write.parquet(output)
+    return spark.read.parquet(output)
+
+
 def priority_sort(spark: SparkSession, folder: str) -> DataFrame:
     """Zero-based position of each clean row by value class, category and export order."""
     clean = clean_table(spark, folder).select("export_row", "Verdi_M1941", "Kategori")
@@ -458,6 +466,21 @@ def selection_report(spark: SparkSession, folder: str) -> DataFrame:
     ).select("selection_id", "Navn", "observations", "individuals", F.col("first.value").alias("Verdi_M1941"))
 
 
+def region_species_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly sightings of every species inside each saved map region, and their change."""
+    return regions.species_trend(enrich_observations(spark, folder), tables.read_table(spark, folder, "saved_selections"))
+
+
+def species_near_regions(spark: SparkSession, folder: str, reach: float = 5000.0) -> DataFrame:
+    """Species of conservation value seen in or within ``reach`` metres of each saved map region."""
+    return regions.species_near(enrich_observations(spark, folder), tables.read_table(spark, folder, "saved_selections"), reach)
+
+
+def breeding_sites(spark: SparkSession, folder: str, distance: float = 500.0) -> DataFrame:
+    """Breeding sightings of each species that lie close together, joined into sites."""
+    return sites.breeding_sites(enrich_observations(spark, folder), distance)
+
+
 def region_selection(spark: SparkSession, folder: str,
                      region: Sequence[tuple[float, float]] = tuple(DEFAULT_REGION)) -> DataFrame:
     """Clean rows whose position lies inside a lasso polygon given in degrees."""
