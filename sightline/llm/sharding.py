@@ -7,51 +7,51 @@ shard covers a small box of the metadata and a filter on any of the columns skip
 
 Defined cases: nulls of a metadata column sort first; equal rows and repeated ids keep a place
 each; an empty table gives an empty result. Rows of one cell have no order among themselves.
+Columns of the rows named ``cell``, ``shard`` or ``slot`` give way to the new ones; all others are kept.
 """
 
 from __future__ import annotations
 
-import os.path
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sightline.llm.common import bound, ranked, staged
+from sightline.session import with_positions
 from sightline.sources.tables import read_table
 
 SHARDS = 16
 BITS = 4
-# Bytes of a text value, after what all values begin with, that decide its step.
-KEY_BYTES = 6
-
-
-def _codes(rows: DataFrame, dimensions: list[str]) -> list[Column]:
-    """Each metadata column as a number in the column's own order."""
-    texts = [c for c in dimensions if isinstance(rows.schema[c].dataType, T.StringType)]
-    ends = rows.agg(*(f(c).alias(f"{k}{i}") for i, c in enumerate(texts) for k, f in (("l", F.min), ("h", F.max)))).first() if texts else {}
-    codes = []
-    for c in dimensions:
-        if c in texts:
-            i = texts.index(c)
-            shared = len(os.path.commonprefix([(ends[f"{k}{i}"] or "").encode() for k in "lh"]))
-            key = F.hex(F.substring(F.encode(c, "utf-8"), shared + 1, KEY_BYTES))
-            codes.append(F.conv(F.rpad(key, 2 * KEY_BYTES, "0"), 16, 10).cast("double"))
-        else:
-            codes.append(F.col(c).cast("double"))
-    return codes
+# Distinct values of a text column that one task adds up.
+BLOCK = 100_000
+
+
+def _text_bounds(rows: DataFrame, column: str, steps: int) -> list[str | None]:
+    """The values of a text column at equal shares of its rows; a frequent one may come several times.
+
+    Distinct values are counted and put in order; no task holds more than ``BLOCK`` of them.
+    """
+    counts = with_positions(rows.groupBy(F.col(f"`{column}`").alias("value")).agg(F.count(F.lit(1)).alias("n")), ["value"])
+    counts = counts.withColumn("block", F.floor(F.col("position") / BLOCK))
+    blocks = counts.groupBy("block").agg(F.sum("n").alias("rows"))
+    total = blocks.agg(F.sum("rows")).first()[0] or 1
+    earlier = blocks.select("block", (F.sum("rows").over(Window.orderBy("block")) - F.col("rows")).alias("earlier"))
+    upto = F.col("earlier") + F.sum("n").over(Window.partitionBy("block").orderBy("position"))
+    shares = F.floor(upto * steps / total) - F.floor((upto - F.col("n")) * steps / total)
+    found = counts.join(earlier, "block").select("value", shares.alias("shares")).where("shares > 0").collect()
+    return [r["value"] for r in found for _ in range(r["shares"])]
 
 
 def _steps(rows: DataFrame, dimensions: list[str], bits: int) -> list[Column]:
     """The step from 0 to ``2^bits - 1`` of each column; its bounds are quantiles over all rows."""
-    codes = _codes(rows, dimensions)
-    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    bounds = rows.agg(*(F.percentile_approx(c, shares, 10_000).alias(str(i)) for i, c in enumerate(codes))).first()
-    steps = []
-    for i, code in enumerate(codes):
-        passed = [F.when(code > F.lit(b), 1).otherwise(0) for b in bounds[i] or []]
-        steps.append(sum(passed, F.lit(0)).cast("long"))
-    return steps
+    steps = 1 << bits
+    texts = {c: _text_bounds(rows, c, steps) for c in dimensions if isinstance(rows.schema[c].dataType, T.StringType)}
+    numbers = {c: F.col(f"`{c}`").cast("double") for c in dimensions if c not in texts}
+    shares = [i / steps for i in range(1, steps)]
+    bounds = rows.agg(*(F.percentile_approx(n, shares, 10_000) for n in numbers.values())).first() if numbers else []
+    passed = {c: [F.col(f"`{c}`") > F.lit(b) if b is not None else F.col(f"`{c}`").isNotNull() for b in found] for c, found in texts.items()}
+    passed |= {c: [n > F.lit(b) for b in found or []] for (c, n), found in zip(numbers.items(), bounds)}
+    return [sum((F.when(p, 1).otherwise(0) for p in passed[c]), F.lit(0)).cast("long") for c in dimensions]
 
 
 def hilbert_index(axes: Column, dimensions: int, bits: int) -> Column:
@@ -96,7 +96,9 @@ def hilbert_shards(rows: DataFrame, dimensions: list[str], order: list[str], sha
     Shards differ by one row at most. ``order`` names columns that tell rows apart.
     """
     steps = _steps(rows, dimensions, bits)
-    placed = staged(rows.withColumn("cell", hilbert_index(F.array(*steps), len(dimensions), bits)), "cells")
+    # The rows travel as one column, so that their own column names can't clash with those used here.
+    packed = F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("row")
+    placed = staged(rows.select(packed, hilbert_index(F.array(*steps), len(dimensions), bits).alias("cell")), "cells")
     # At most 2^(bits * dimensions) cells, whatever the number of rows.
     cells = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
@@ -104,10 +106,10 @@ def hilbert_shards(rows: DataFrame, dimensions: list[str], order: list[str], sha
     total = F.lit(placed.count())
     position = F.col("_start") + F.col("_rank")
     shard = F.floor(((position + 1) * shards - 1) / total)
-    return (ranked(placed, "cell", order, "_rank").join(F.broadcast(cells), "cell")
+    kept = (F.col("row")[c].alias(c) for c in rows.columns if c not in ("cell", "shard", "slot"))
+    return (ranked(placed, "cell", [F.col("row")[c] for c in order], "_rank").join(F.broadcast(cells), "cell")
             .withColumn("shard", shard.cast("int"))
-            .withColumn("slot", position - F.floor(F.col("shard") * total / shards))
-            .drop("_rank", "_start"))
+            .select(*kept, "cell", "shard", (position - F.floor(F.col("shard") * total / shards)).alias("slot")))
 
 
 def write_shards(sharded: DataFrame, path: str, files_per_shard: int = 1) -> None:

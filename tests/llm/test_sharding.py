@@ -29,6 +29,21 @@ def test_shards_are_even_gapless_and_narrow(spark):
     assert spread.mean() < 75 and found.groupby("shard")["source"].nunique().mean() < 6
 
 
+def test_texts_without_a_shared_beginning_are_told_apart(spark):
+    rows = [(i, "books" if i % 4 == 0 else f"https://example.org/site/{i % 8}", i % 3) for i in range(2400)]
+    found = sharding.hilbert_shards(spark.createDataFrame(rows, "id long, source string, size int"), ["source"], ["id"], shards=8).toPandas()
+    # Values in order, each in the shards that its share of the rows fills.
+    ordered = found.sort_values(["shard", "slot"]).groupby("shard")["source"].agg(["min", "max", "nunique"])
+    assert (ordered["max"].shift().fillna("") <= ordered["min"]).all() and ordered["nunique"].max() <= 2
+
+
+def test_clashing_columns_are_replaced_or_kept(spark):
+    rows = spark.range(40).selectExpr("id", "'a' AS cell", "id AS shard", "7 AS _start", "8 AS _rank", "9 AS _n", "id % 5 AS `a.b`")
+    found = sharding.hilbert_shards(rows, ["a.b"], ["id"], shards=4)
+    assert found.columns == ["id", "_start", "_rank", "_n", "a.b", "cell", "shard", "slot"]
+    assert {tuple(r) for r in found.groupBy("shard", "_start", "_rank", "_n").count().collect()} == {(i, 7, 8, 9, 10) for i in range(4)}
+
+
 def test_empty_and_single_rows(spark):
     table = spark.createDataFrame([(1, None, None)], "id long, source string, size int")
     assert sharding.hilbert_shards(table.limit(0), ["source", "size"], ["id"]).count() == 0
