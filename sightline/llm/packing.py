@@ -17,9 +17,10 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from array import array
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 from itertools import accumulate
 
@@ -121,10 +122,11 @@ def fillings(counts: Mapping[int, int], room: int) -> Iterator[tuple[int, tuple[
     asked for. Each ``None`` between them is a step that led to none.
 
     A filling is dominated when a left-out piece could join it, or take the place of one of its pieces or of two
-    of them and waste less. A single piece that fills the room dominates all others.
+    of them and waste less. A single piece that fills the room dominates all others. ``counts`` is read at every
+    step, so it must be the same whenever the next filling is asked for.
     """
-    sizes = sorted(size for size, n in counts.items() if n and size <= room)
-    upto = list(accumulate(size * counts[size] for size in sizes))
+    sizes = array("q", sorted(size for size, n in counts.items() if n and size <= room))
+    upto = array("q", accumulate(size * counts[size] for size in sizes))
 
     def summing(target: int, top: int) -> Iterator[tuple[int, ...] | None]:
         if not target:
@@ -148,7 +150,7 @@ def fillings(counts: Mapping[int, int], room: int) -> Iterator[tuple[int, tuple[
                 return
 
 
-def _dominated(chosen: tuple[int, ...], waste: int, sizes: list[int], counts: Mapping[int, int]) -> bool:
+def _dominated(chosen: tuple[int, ...], waste: int, sizes: Sequence[int], counts: Mapping[int, int]) -> bool:
     if not waste:
         return False
     pairs = {a + b for i, a in enumerate(chosen) for b in chosen[i + 1:]}
@@ -175,9 +177,14 @@ def complete_bins(counts: Mapping[int, int], capacity: int = CAPACITY, visits: i
     waste, choices, left = 0, [], sum(counts.values())
 
     def options() -> Iterator[tuple[int, tuple[int, ...]] | None]:
+        # All open sequences share ``counts``, which is back in its old state whenever the search returns to one of them.
         largest = max(size for size, n in counts.items() if n)
-        others = counts | {largest: counts[largest] - 1}
-        return (found and (found[0], (largest, *found[1])) for found in fillings(others, capacity - largest))
+        counts[largest] -= 1
+        for found in fillings(counts, capacity - largest):
+            counts[largest] += 1
+            yield found and (found[0], (largest, *found[1]))
+            counts[largest] -= 1
+        counts[largest] += 1
 
     if fewest > bound:
         choices.append(options())

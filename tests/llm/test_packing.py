@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -49,6 +50,17 @@ def test_search_leaves_the_first_filling_without_waste():
     assert sum(n for _, n in found) == 3
 
 
+def test_a_deep_search_holds_one_table_of_counts():
+    rng = random.Random(0)
+    counts = Counter({size: rng.randint(1, 12) for size in range(300, 2049)})
+    tracemalloc.start()
+    found = packing.complete_bins(counts, 2048, visits=20_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(n * len(h) for h, n in found) == counts.total()
+    assert peak < 8 << 20
+
+
 @pytest.fixture(scope="module")
 def vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
