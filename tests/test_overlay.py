@@ -56,6 +56,11 @@ def test_index_grows_with_the_border_not_the_area(spark):
     assert max(r["edges"] for r in rows) <= spatial.EDGES_PER_CELL and any(r["edges"] == 0 for r in rows)
 
 
+def test_cells_fit_a_polygon_with_few_corners(spark):
+    cells = spatial.polygon_cells(table(spark, [(1, 4, [[circle(0, 0, 10_000, 12)]])])).collect()
+    assert sum((spatial.DEFAULT_CELL_M * 2 ** r["level"]) ** 2 for r in cells) < 4 * math.pi * 10_000 ** 2
+
+
 def test_no_polygon_of_the_chosen_type(spark):
     points = spark.createDataFrame([(1, 0.0, 0.0)], "export_row long, x double, y double")
     assert spatial.overlay(points, table(spark, shapes()), ecotypes=[9]).count() == 0
