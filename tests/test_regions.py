@@ -6,6 +6,7 @@ import datetime
 import math
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +52,15 @@ def _nearest(ring: list, p: tuple) -> float:
     return 0.0 if inside or least <= 0.01 else least
 
 
+def test_distances_are_the_same_when_few_edges_are_measured_at_once(monkeypatch):
+    edge = lambda x, y: {"x1": x, "y1": 0.0, "x2": x, "y2": y}
+    edges = pa.array([[edge(float(i), 1.0), edge(i + 3.0, 0.0)][:1 + i % 2] for i in range(9)])
+    x, y = pa.array([0.0] * 9), pa.array([2.0] * 9)
+    for most in (1, 3, 100):
+        monkeypatch.setattr(regions, "MEASURED", most)
+        assert regions.nearest.func(edges, x, y).to_pylist() == pytest.approx([math.hypot(i, 1.0) for i in range(9)])
+
+
 @pytest.mark.parametrize("reach", [0.0, 300.0, 5000.0])
 def test_species_near_regions_equal_plain_distances(spark, reach):
     rng = random.Random(6)
