@@ -6,7 +6,8 @@ leave one seed whole; no stretch that counts as leaked has more. Seeds of all wi
 A hit fixes how the two texts line up; there their words are compared one by one, and the
 passage counts as leaked when a stretch of ``STRETCH`` words agrees in four of five. All this
 happens where a document is read, so its text is never shuffled; a benchmark too large to send
-to every executor is taken in blocks.
+to every executor is taken in blocks. Long texts are taken in parts, and a hit carries no more of
+a part than it is compared with, so memory doesn't grow with the length of a text times its hits.
 
 Defined cases: words are runs of letters and digits, lower-cased. Null and empty texts
 match nothing. Items shorter than a window are found by a hash of all their words, so
@@ -32,6 +33,8 @@ SHORTEST = 5
 SIMILARITY = 0.8
 # Benchmark seeds sent to every executor at once; a larger benchmark takes one pass per so many.
 BROADCAST_SEEDS = 1_000_000
+# Words of a text that are searched at once, beside those that the longest item may take up after them.
+PART_WORDS = 500
 
 
 def words(text: Column) -> Column:
@@ -39,9 +42,25 @@ def words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
 
 
-def hashed(text: Column) -> Column:
-    """The hashes of a text's words."""
-    return F.transform(words(text), lambda w: F.xxhash64(w))
+def hashed(some: Column) -> Column:
+    """The hashes of words."""
+    return F.transform(some, lambda w: F.xxhash64(w))
+
+
+def parts(texts: DataFrame, longest: int) -> DataFrame:
+    """``(doc, begin, h)``: every ``text`` in parts, with the place of a part's first word and its word hashes.
+
+    Parts overlap by ``longest`` words, so any run of that many lies whole in one of them, and only
+    a text that is one part has a part that short.
+    """
+    step = max(PART_WORDS, longest)
+
+    def cut(all_words: Column) -> Column:
+        begins = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(all_words) - longest - 1), F.lit(step))
+        return F.transform(begins, lambda at: F.struct(at.alias("begin"), F.slice(all_words, at + 1, step + longest).alias("words")))
+
+    found = texts.select("doc", F.explode(bound(words(F.col("text")), cut)).alias("part"))
+    return found.select("doc", "part.begin", hashed(F.col("part.words")).alias("h"))
 
 
 def seeds(texts: DataFrame) -> DataFrame:
@@ -69,23 +88,28 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_co
           text_col: str = "text") -> DataFrame:
     """One row per document and benchmark item whose passage it holds: where the item would begin in
     the document (``doc_word``), its words, how many agree, and the best stretch's agreement."""
-    texts = docs.select(F.col(id_col).alias("doc"), hashed(F.col(text_col)).alias("h"))
-    items = benchmark.where(F.col(text_col).rlike(r"[\p{L}\p{N}]")).select(F.col(item_col).alias("item"), hashed(F.col(text_col)).alias("h"))
+    items = benchmark.where(F.col(text_col).rlike(r"[\p{L}\p{N}]")).select(F.col(item_col).alias("item"), hashed(words(F.col(text_col))).alias("h"))
     # Each item's words are stored once; its seeds refer to them by a key.
     items = staged(items.distinct().withColumn("passage", F.xxhash64("item", "h")), "benchmark-items")
     short = items.where(F.size("h") < SPAN)
     lengths = [r[0] for r in short.select(F.size("h")).distinct().collect()]
-    whole = short.select("passage", F.lit(0).alias("item_at"), F.xxhash64(F.size("h"), "h").alias("seed"))
-    known = staged(seeds(items).select("passage", F.col("at").alias("item_at"), "seed").unionByName(whole), "benchmark-seeds")
+    item_words = F.size("h").alias("item_words")
+    whole = short.select("passage", item_words, F.lit(0).alias("item_at"), F.xxhash64(F.size("h"), "h").alias("seed"))
+    known = staged(seeds(items).select("passage", item_words, F.col("at").alias("item_at"), "seed").unionByName(whole), "benchmark-seeds")
+    longest = items.agg(F.max(F.size("h"))).first()[0] or 0
+    texts = parts(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")), longest)
     places = seeds(texts).unionByName(whole_seeds(texts, lengths)) if lengths else seeds(texts)
     blocks = max(1, -(-known.count() // BROADCAST_SEEDS))
     found = []
     for block in range(blocks):
         own = F.pmod("passage", F.lit(blocks)) == block
         hits = places.join(F.broadcast(known.where(own)), "seed")
-        lined_up = hits.select("doc", "passage", "h", (F.col("at") - F.col("item_at")).alias("doc_word"))
+        # Where the item would begin in the part; before its first word if negative.
+        start = F.col("at") - F.col("item_at")
+        lined_up = hits.select("doc", "passage", "item_words", (F.col("begin") + start).alias("doc_word"), F.least(start, F.lit(0)).alias("shift"),
+                               F.slice("h", F.greatest(start, F.lit(0)) + 1, F.col("item_words")).alias("own"))
         both = lined_up.join(F.broadcast(items.where(own).withColumnRenamed("h", "b")), "passage")
-        found.append(both.select("doc", "item", "doc_word", F.size("b").alias("item_words"), _agreement(F.col("h")).alias("same")))
+        found.append(both.select("doc", "item", "doc_word", "item_words", _agreement().alias("same")))
     compared = reduce(DataFrame.unionByName, found).select("doc", "item", F.struct(
         _total(F.col("same")).alias("agreeing_words"), bound(F.col("same"), _best_stretch).alias("similarity"),
         "doc_word", "item_words").alias("found")).where(F.col("found.similarity") >= SIMILARITY)
@@ -94,9 +118,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_co
                     "best.agreeing_words", "best.similarity"))
 
 
-def _agreement(doc: Column) -> Column:
-    """For each word of the item ``b``, 1 if the document has it at the same place, else 0."""
-    return F.transform("b", lambda x, i: F.when(F.get(doc, i + F.col("doc_word")) == x, 1).otherwise(0))
+def _agreement() -> Column:
+    """For each word of the item ``b``, 1 if the document's ``own`` words have it at the same place, else 0."""
+    return F.transform("b", lambda x, i: F.when(F.get("own", i + F.col("shift")) == x, 1).otherwise(0))
 
 
 def _total(values: Column) -> Column:

@@ -58,3 +58,24 @@ def test_short_items_leave_ordinary_documents_alone(spark):
     items = [(1, "Town?"), (2, "the river"), (3, "What is the longest river?")]
     found = dc.leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(2, 1), (3, 3)}
+
+
+def test_memory_holds_a_long_text_with_many_passages(spark):
+    """Every hit of a passage once held all words of the text, which took tens of gigabytes here."""
+    items = [" ".join(f"item{i}word{j}" for j in range(30)) for i in range(100)]
+    between = " ".join(f"w{j}" for j in range(2970))
+    text = " ".join(f"{item} {between}" for item in items)
+    found = dc.leaks(spark.createDataFrame([(1, text)], "doc_id long, text string"),
+                     spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {tuple(r)[1:] for r in found.collect()} == {(i, 3000 * i, 30, 30, 1.0) for i in range(100)}
+
+
+def test_passages_across_the_parts_of_a_text(spark, monkeypatch):
+    monkeypatch.setattr(dc, "PART_WORDS", 40)
+    item = [f"item{j}" for j in range(30)]
+    docs = [(n, " ".join([f"w{j}" for j in range(n)] + item + [f"v{j}" for j in range(n % 7)])) for n in range(130)]
+    cut = [(1000 + n, " ".join(item[n:] + ["w"] * 100)) for n in range(1, 5)]  # the item's first words are missing
+    items = [(1, " ".join(item)), (2, "v0 v1"), (3, "v1 v2 v3 v4 v5")]
+    found = dc.leaks(spark.createDataFrame(docs + cut, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    want = {(n, 1, n, 30) for n in range(130)} | {(1000 + n, 1, -n, 30 - n) for n in range(1, 5)} | {(n, 3, n + 31, 5) for n in range(130) if n % 7 == 6}
+    assert {(r["doc_id"], r["item_id"], r["doc_word"], r["agreeing_words"]) for r in found.collect()} == want
