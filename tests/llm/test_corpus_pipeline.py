@@ -42,6 +42,15 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, corpus):
     assert clean.columns == docs.columns and texts(clean) == named(r for r in rows if item not in r[1])
 
 
+def test_long_texts_with_many_passages_are_dropped_without_filling_the_memory(spark, scratch):
+    items = [" ".join(f"item{i}word{j}" for j in range(30)) for i in range(100)]
+    between = " ".join(f"w{j}" for j in range(2970))
+    docs = spark.createDataFrame([(1, " ".join(f"{item} {between}" for item in items)), (2, between)], "doc_id long, text string")
+    spark.createDataFrame(list(enumerate(items)), "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean = dict(corpus_pipeline.STAGES)["benchmark decontamination"](spark, docs, scratch)
+    assert [r["doc_id"] for r in clean.collect()] == [2]
+
+
 def test_run_packs_what_is_left_and_takes_an_empty_table(spark, corpus, scratch):
     folder, _, _ = corpus
     found = corpus_pipeline.run(spark, folder)
