@@ -3,7 +3,7 @@
 A multinomial logistic regression over hashed words and word pairs tells licence families from
 ordinary paragraphs. It learns from standard notices, each in many versions with words left out,
 and from a bounded sample of corpus lines. The least probability that counts as a find is
-calibrated on other sampled lines, so that ordinary text stays unknown. A find also has to
+calibrated on every ordinary line of the corpus, so that ordinary text stays unknown. A find also has to
 hold most of the words of one of the family's notices, whatever version numbers it gives.
 
 A paragraph is a run of lines that each hold a word. A line that is a notice by itself is a find.
@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.llm.common import bound, staged
-from sightline.llm.decontamination import words
 from sightline.sources.tables import read_table
 
 # Standard notices by licence family; the first family stands for text that is no notice.
@@ -60,10 +59,11 @@ NOTICES = {
 FAMILIES = [UNKNOWN, *NOTICES]
 FEATURES = 1 << 14
 VERSIONS = 24
-# Ordinary lines that the classifier learns from at most; as many again calibrate it.
+# About so many ordinary lines are learnt from at most.
 SAMPLE = 4000
-# Share of ordinary lines that may reach the least probability.
+# Share of all ordinary lines that may reach the least probability, and how finely that share is measured.
 FALSE_FINDS = 0.0005
+FINENESS = 100_000
 OVERLAP = 0.7
 # Every standard notice has one of these; single words, since a notice may be wrapped anywhere.
 LICENSING = "licen[cs]e|copyright|reserved|spdx|domain|redistribut|hereby|\\bcc0?\\b"
@@ -76,6 +76,8 @@ MARKS = ("(?<![a-z])(?:licen|gnu|spdx|reserved|copyright|commons|redistribut|bin
 WRAPPED_LINES = 24
 WRAPPED_WORDS = 120
 WORD = r"[\p{L}\p{N}]"
+# A run of letters and digits that has a letter.
+LETTERED = r"(?=\p{N}*\p{L})[\p{L}\p{N}]+"
 
 
 def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -105,7 +107,7 @@ def ordinary_lines(found: DataFrame) -> DataFrame:
 def _grams(text: Column) -> Column:
     """The words of a text and the pairs of words that follow each other, numbers left out."""
     pairs = lambda w: F.transform(w, lambda x, i: F.when(i == 0, x).otherwise(F.concat_ws(" ", F.get(w, i - 1), x)))
-    return bound(F.filter(words(text), lambda w: ~w.rlike(r"^\p{N}+$")), lambda w: F.array_union(w, pairs(w)))
+    return bound(F.regexp_extract_all(F.lower(text), F.lit(LETTERED), F.lit(0)), lambda w: F.array_union(w, pairs(w)))
 
 
 def _features(rows: DataFrame) -> DataFrame:
@@ -119,21 +121,21 @@ def notices(spark: SparkSession) -> DataFrame:
 
 
 def train(plain: DataFrame) -> tuple[LogisticRegressionModel, float]:
-    """The classifier and the least probability of a find, learnt from the notices and from up to
-    ``2 * SAMPLE`` of the ordinary lines ``plain``."""
+    """The classifier, learnt from the notices and about ``SAMPLE`` of the ordinary lines ``plain``, and the
+    least probability of a find, which all of ``plain`` decide."""
     known = notices(plain.sparkSession)
     # Only about four times as many rows as are wanted reach the sort, however large the corpus.
     share = int(min(1.0, 8 * SAMPLE / max(1, plain.count())) * (1 << 30))
     chosen = F.xxhash64(*plain.columns)
-    sample = staged(plain.where(F.pmod(chosen, F.lit(1 << 30)) < share).orderBy(chosen).limit(2 * SAMPLE).select("text")
-                    .withColumn("part", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2))), "ordinary-lines")
+    sample = staged(plain.where(F.pmod(chosen, F.lit(1 << 30)) < share).orderBy(chosen).limit(2 * SAMPLE).select("text"), "ordinary-lines")
+    # Half of all lines are never learnt from, so that even in a small corpus unseen lines decide as well.
+    learnt = sample.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2)) == 0).select(F.lit(0).alias("label"), "text")
     version = F.explode(F.sequence(F.lit(0), F.lit(VERSIONS - 1)))
     some = F.filter(F.split("text", " "), lambda w: (F.col("v") == 0) | (F.pmod(F.xxhash64(w, F.col("v")), F.lit(6)) > 0))
     varied = known.withColumn("v", version).select("label", F.array_join(some, " ").alias("text"))
-    rows = varied.unionByName(sample.where("part = 0").select(F.lit(0).alias("label"), "text"))
     model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40).fit(
-        staged(_features(rows).select("label", "features"), "notice-features"))
-    best = _scores(model, sample.where("part = 1")).agg(F.percentile(F.col("best.probability"), 1 - FALSE_FINDS)).first()[0]
+        staged(_features(varied.unionByName(learnt)).select("label", "features"), "notice-features"))
+    best = _scores(model, plain).agg(F.percentile_approx("best.probability", 1 - FALSE_FINDS, FINENESS)).first()[0]
     return model, max(0.5, best or 0.0)
 
 

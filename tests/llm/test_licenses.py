@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from sightline.llm import licenses
 
 ORDINARY = [f"the {a} of a {b} is in the {c} today" for a in "river town forest school".split()
@@ -45,3 +47,13 @@ def test_no_notice_is_confirmed_without_a_marked_word():
         left = [g for g in grams if not marked & ({g} if isinstance(g, str) else set(g))]
         assert len(left) < licenses.OVERLAP * len(grams), notice
         assert len(held) <= licenses.WRAPPED_LINES and re.search(licenses.LICENSING, " ".join(held) + notice.lower())
+
+
+def test_every_ordinary_line_decides_the_least_probability(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "SAMPLE", 20)
+    # Made-up lines; the last one reads much like a notice.
+    lines = [f"{t} {i}" for i in range(20) for t in ORDINARY] + ["released under the general public license of this software foundation"]
+    plain = spark.createDataFrame([(i, 0, t) for i, t in enumerate(lines)], "id long, line int, text string")
+    model, least = licenses.train(plain)
+    top = licenses._scores(model, plain).agg(F.max("best.probability")).first()[0]
+    assert least == top > 0.5
