@@ -1,10 +1,10 @@
 """Frequent phrases whose words belong together, by partitioned mining.
 
 A phrase that is frequent in the whole corpus is frequent in at least one shard, when each shard's
-support is lowered in proportion to its share of the words. So each of ``SHARDS`` shards is mined
-completely, the phrases that are frequent in some shard are joined, and all of these are then
-counted exactly over all texts. Shards are mined length by length: a phrase is counted only where
-both phrases that it is made of, one word shorter, were frequent.
+support is lowered in proportion to its share of the text. So each of ``SHARDS`` shards is mined
+completely, and of the phrases that are frequent in some shard, those go on whose counts reach the
+support over all shards. They are then counted by their words over all texts. Shards are mined length by
+length: a phrase is counted only where both phrases that it is made of, one word shorter, went on.
 
 A shard is a share of the input's partitions, so it grows with the corpus and its support does not
 sink to a single sighting. What is frequent travels to the tasks as a bit table of fixed size, one
@@ -37,6 +37,8 @@ TABLE_BITS = 27
 # Bytes of text that a task counts at once.
 HELD = 1 << 21
 
+# Bits of a hash by which phrases are counted before their words are; two that share them are counted together.
+_KEPT = np.uint64((1 << 40) - 1)
 # A-Z become a-z, every mark or line break that ends a piece becomes a full stop, and a tab a space.
 _FOLD = bytes(ord(".") if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -91,8 +93,16 @@ def bit_table(hashes: DataFrame) -> np.ndarray:
     return table
 
 
-def locally_frequent(texts: DataFrame, size: int, shorter: np.ndarray | None, support: int, shards: int = SHARDS) -> DataFrame:
-    """The ``hash`` of every phrase of ``size`` words that reaches its lowered support in some shard.
+def shard_shares(texts: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """``(shard, lang, own, whole)``: bytes of text of each language in a shard and in all of them."""
+    own = texts.groupBy((F.spark_partition_id() % shards).alias("shard"), "lang").agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("own"))
+    own = staged(own, "shard-shares")
+    return own.join(own.groupBy("lang").agg(F.sum("own").alias("whole")), "lang")
+
+
+def frequent(texts: DataFrame, size: int, shorter: np.ndarray | None, support: int, shares: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """The ``hash`` of every phrase of ``size`` words that reaches its lowered support in some shard and
+    ``support`` in all of them together.
 
     ``shorter`` marks the frequent phrases of one word less.
     """
@@ -105,18 +115,16 @@ def locally_frequent(texts: DataFrame, size: int, shorter: np.ndarray | None, su
             if shorter is not None:
                 known = _marked(shorter, found[size - 2])
                 hashes = hashes[known & np.append(known[1:], False)]
-            kinds, n = np.unique(hashes[hashes > 0], return_counts=True)
-            # Hash 0 carries the number of words.
-            kinds, n = np.append(kinds, np.uint64(0)), np.append(n, np.count_nonzero(found[0]))
-            yield pa.record_batch([pa.array([lang] * len(n)), pa.array(kinds.view(np.int64)), pa.array(n)], names=["lang", "hash", "n"])
-
-    rows = texts.mapInArrow(counted, "lang string, hash long, n long")
-    counts = staged(rows.groupBy((F.spark_partition_id() % shards).alias("shard"), "lang", "hash").agg(F.sum("n").alias("n")), f"phrases-of-{size}")
-    words = staged(counts.where("hash = 0").select("shard", "lang", F.col("n").alias("own")), "shard-words")
-    words = words.join(words.groupBy("lang").agg(F.sum("own").alias("whole")), "lang")
+            kinds, n = np.unique(hashes[hashes > 0] & _KEPT, return_counts=True)
+            yield pa.record_batch([pa.array([lang] * len(n), pa.string()), pa.array(kinds.view(np.int64)), pa.array(n)], names=["lang", "hash", "n"])
+
+    rows = texts.mapInArrow(counted, "lang string, hash long, n long").withColumn("shard", F.spark_partition_id() % shards)
+    # All counts of a phrase meet in one task, which adds them up by shard and then in all.
+    counts = rows.repartition("hash").groupBy("hash", "lang", "shard").agg(F.sum("n").alias("n"))
     exact = lambda c: F.col(c).cast("decimal(19,0)")
-    return (counts.where("hash != 0").join(words, ["shard", "lang"])
-            .where(exact("n") * exact("whole") >= exact("own") * F.lit(support)).select("hash").distinct())
+    local = F.coalesce(exact("n") * exact("whole") >= exact("own") * F.lit(support), F.lit(True))
+    return (counts.join(F.broadcast(shares), ["shard", "lang"], "left").groupBy("hash")
+            .agg(F.sum("n").alias("n"), F.max(local).alias("local")).where((F.col("n") >= support) & F.col("local")).select("hash"))
 
 
 def phrase_counts(texts: DataFrame, candidates: np.ndarray, support: int) -> DataFrame:
@@ -172,9 +180,10 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str | Column
     """The ``top`` phrases of each language by score: ``(lang, rank, phrase, a, l, r, n, score)``."""
     lang = F.col(lang_col) if isinstance(lang_col, str) else lang_col
     texts = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text"))
+    shares = shard_shares(texts)
     shorter, candidates = None, np.zeros((1 << TABLE_BITS) >> 3, np.uint8)
     for size in range(1, LONGEST + 1):
-        shorter = bit_table(locally_frequent(texts, size, shorter, support))
+        shorter = bit_table(frequent(texts, size, shorter, support, shares))
         candidates |= shorter
     counts = staged(phrase_counts(texts, candidates, support), "phrase-counts")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")

@@ -58,6 +58,14 @@ def test_phrases_equal_brute_force(spark, monkeypatch, held, bits):
     assert found == want and min(map(len, want.values())) > 10
 
 
+def test_phrases_frequent_in_one_shard_alone_do_not_go_on(spark):
+    """Made-up words: each shard has one of its own 15 times, and all share one."""
+    rows = [("en", bytearray(f"own{i} shared".encode())) for i in range(4) for _ in range(15)]
+    texts = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), "lang string, text binary")
+    found = lambda support: co.frequent(texts, 1, None, support, co.shard_shares(texts)).count()
+    assert [found(15), found(20), found(61)] == [5, 1, 0]
+
+
 def test_scores_beyond_64_bits(spark):
     counts = [("en", None, 0, 4 * 10**14), ("en", "a", 1, 3 * 10**12), ("en", "b", 1, 2 * 10**12), ("en", "a b", 2, 10**12)]
     row = co.scored(spark.createDataFrame(counts, "lang string, phrase string, size int, a long")).first()
