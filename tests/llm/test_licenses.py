@@ -51,8 +51,8 @@ def test_no_notice_is_confirmed_without_a_marked_word():
 
 def test_every_ordinary_line_decides_the_least_probability(spark, monkeypatch):
     monkeypatch.setattr(licenses, "SAMPLE", 20)
-    # Made-up lines; the last one reads much like a notice.
-    lines = [f"{t} {i}" for i in range(20) for t in ORDINARY] + ["released under the general public license of this software foundation"]
+    # Made-up lines; the last one reads like a notice.
+    lines = [f"{t} {i}" for i in range(20) for t in ORDINARY] + ["released under the mit license by the town"]
     plain = spark.createDataFrame([(i, 0, t) for i, t in enumerate(lines)], "id long, line int, text string")
     model, least = licenses.train(plain)
     top = licenses._scores(model, plain).agg(F.max("best.probability")).first()[0]
