@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sightline.operators.cleaning import CLEAN_COLUMNS, category_rank, value_rank
 from sightline.plans.enrich import DEFAULT_FILTER_YEAR, clean_schema, enriched, validate_inputs
-from sightline.session import bounded_broadcast, checkpointed
+from sightline.session import bounded_broadcast, checkpointed, staging_path
 
 # Export rows that share a part if their value class and category agree; one task writes a part.
 BLOCK_ROWS = 1_000_000
@@ -98,7 +98,10 @@ def update_clean_parts(observations: DataFrame, payloads: DataFrame, criteria: D
     """
     spark = observations.sparkSession
     validate_inputs(observations, payloads, name_fixes, filter_year)
-    clean = _parted(enriched(observations, payloads, criteria, name_fixes, filter_year), block_rows)
+    # Enriched once and stored, since the comparison and the new parts both read it.
+    later, plan = staging_path(spark, "later-delivery"), _parted(enriched(observations, payloads, criteria, name_fixes, filter_year), block_rows)
+    plan.write.parquet(later)
+    clean = spark.read.schema(plan.schema).parquet(later)
     before = checkpointed(current_parts(spark, path))
 
     def keyed(rows: DataFrame) -> DataFrame:

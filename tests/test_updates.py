@@ -49,6 +49,17 @@ def test_update_equals_a_full_run_and_leaves_other_parts(spark, data_root, scrat
     assert update.update_clean_parts(later, *others, path, block_rows=100).where("change = 'added'").count() == len(full)
 
 
+def test_update_enriches_a_delivery_once(spark, data_root, scratch, monkeypatch):
+    folder, path, read, write = os.path.join(data_root, "sf0.001"), f"{scratch}/parts", [], update._write_parts
+    monkeypatch.setattr(update, "_write_parts", lambda rows, *rest: read.append(rows.inputFiles()) or write(rows, *rest))
+    later = tables.observations(spark, folder)
+    others = tables.taxon_payloads(spark, folder), tables.conservation_criteria(spark, folder), tables.name_fixes(spark, folder)
+    update.write_clean_parts(later.where("export_row % 2 = 0"), *others, path)
+    update.update_clean_parts(later, *others, path)
+    first, second = (any("observations" in file for file in files) for files in read)
+    assert first and not second
+
+
 def test_running_reports_equal_reports_over_all_deliveries(spark, data_root, scratch):
     clean = q.clean_table(spark, os.path.join(data_root, "sf0.001"))
     parts = [(n, clean.where(F.col("export_row") % 3 == n)) for n in (2, 0, 1)]
