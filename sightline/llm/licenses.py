@@ -18,6 +18,8 @@ one of them is a notice by itself.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -66,7 +68,10 @@ FALSE_FINDS = 0.0005
 FINENESS = 100_000
 OVERLAP = 0.7
 # Every standard notice has one of these; single words, since a notice may be wrapped anywhere.
-LICENSING = "licen[cs]e|copyright|reserved|spdx|domain|redistribut|hereby|\\bcc0?\\b"
+LICENSING_WORDS = ["license", "licence", "copyright", "reserved", "spdx", "domain", "redistribut", "hereby"]
+# CC or CC0 as a word; the letters stand first, so that a search skips quickly to them.
+CREATIVE_COMMONS = r"cc(?<=\bcc)0?\b"
+LICENSING = "|".join([*LICENSING_WORDS, CREATIVE_COMMONS])
 # Without any of these, a text lacks too much of every standard notice to be confirmed by it.
 MARKS = ("(?<![a-z])(?:licen|gnu|spdx|reserved|copyright|commons|redistribut|binary|modification|permitted|conditions|hereby|granted|"
          "obtaining|associated|documentation|reproduced|publication|under|released|software|foundation|compliance|obtain|"
@@ -99,14 +104,17 @@ def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def ordinary_lines(found: DataFrame) -> DataFrame:
     """``(id, line, text)`` of every line of the paragraphs ``found`` that do not mention licensing. The
     other paragraphs may hold a notice, so none of their lines is an example of ordinary text."""
-    mentioned = F.lower(F.array_join("lines", "\n")).rlike(LICENSING)
+    text = F.lower(F.array_join("lines", "\n"))
+    # Plain words are found several times faster one by one than as the choices of a pattern.
+    mentioned = reduce(Column.__or__, (F.contains(text, F.lit(word)) for word in LICENSING_WORDS)) | text.rlike(CREATIVE_COMMONS)
     return (found.where(~mentioned).select("id", "first", F.posexplode("lines").alias("i", "text"))
             .select("id", (F.col("first") + F.col("i")).alias("line"), "text"))
 
 
 def _grams(text: Column) -> Column:
     """The words of a text and the pairs of words that follow each other, numbers left out."""
-    pairs = lambda w: F.transform(w, lambda x, i: F.when(i == 0, x).otherwise(F.concat_ws(" ", F.get(w, i - 1), x)))
+    # The last word is paired with nothing and stays as it is.
+    pairs = lambda w: F.zip_with(w, F.slice(w, F.lit(2), F.size(w)), lambda a, b: F.concat_ws(" ", a, b))
     return bound(F.regexp_extract_all(F.lower(text), F.lit(LETTERED), F.lit(0)), lambda w: F.array_union(w, pairs(w)))
 
 

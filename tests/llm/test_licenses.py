@@ -57,3 +57,10 @@ def test_every_ordinary_line_decides_the_least_probability(spark, monkeypatch):
     model, least = licenses.train(plain)
     top = licenses._scores(model, plain).agg(F.max("best.probability")).first()[0]
     assert least == top > 0.5
+
+
+def test_paragraphs_that_mention_licensing_are_no_ordinary_text(spark):
+    kept = ["an accent", "ccs and acc", "the town", "xcc0"]
+    texts = kept + ["A LICENCE", "licensed", "Copyrighted", "by CC BY", "CC0", "(cc)", "spdx", "hereby"]
+    found = licenses.ordinary_lines(licenses.paragraphs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id", "text"))
+    assert sorted(r["text"] for r in found.collect()) == kept
