@@ -137,6 +137,17 @@ def test_selected_positions(spark):
     assert sorted(tuple(r) for r in found.where("position is not null").collect()) == [(1, 0), (1, 1), (1, 2), (2, 0), (2, 2), (3, 3)]
 
 
+def test_picked_rows_bring_their_columns_once_per_selection(spark):
+    clean = spark.createDataFrame([(0, 1.0, 1.0, "a"), (1, 5.0, 5.0, None), (2, 2.0, 0.0, "b")], "position long, longitude double, latitude double, Navn string")
+    square = [(0.0, 0.0), (2.0, 0.0), (2.0, 2.0), (0.0, 2.0)]
+    # Two rows share an id and a polygon, and one has no id; position 9 is outside the table.
+    rows = [(1, square, [0, 1, 9]), (1, square, [1]), (None, square, [2, 2, 1])]
+    found = spatial.selected_positions(clean, spark.createDataFrame(
+        rows, "selection_id long, region array<struct<longitude:double,latitude:double>>, positions array<long>"), ["Navn"])
+    assert sorted(map(tuple, found.select("selection_id", "position", "Navn").collect()), key=str) == [
+        (1, 0, "a"), (1, 1, None), (1, 2, "b"), (None, 0, "a"), (None, 1, None), (None, 2, "b")]
+
+
 def test_exports_bind_columns_by_name_and_keep_line_breaks(spark, scratch):
     for name, text in {"a.csv": 'category,locality\nLC,"Oslo\nnord"\n', "b.csv": "locality,category\nBergen,NT\n"}.items():
         with open(os.path.join(scratch, name), "w") as file:
