@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sightline.operators import density, spatial
 from sightline.operators.quality import ContractError
+from sightline.plans import enrich
 from sightline.plans import queries as q
 from sightline.plans.enrich import CLEAN_COLUMNS, run_enrichment
 from sightline.session import with_positions
@@ -53,6 +54,37 @@ def test_enrichment_job_with_nothing_kept_writes_typed_empty_table(spark, data_r
     assert dict(result.table.dtypes)["Observert_dato"] == "date"
 
 
+def test_checks_read_the_export_once(spark, data_root, monkeypatch):
+    obs, docs, _, names = inputs(spark, os.path.join(data_root, "sf0.001"))
+    read, attach = [], enrich.with_taxonomy
+    monkeypatch.setattr(enrich, "with_taxonomy", lambda rows, *rest: read.append(rows.inputFiles()) or attach(rows, *rest))
+    enrich.validate_inputs(obs, docs, names)
+    assert read == [[]]
+
+
+def test_checks_count_odd_rows_and_skip_species_without_kept_rows(spark, data_root):
+    obs, docs, _, names = inputs(spark, os.path.join(data_root, "sf0.001"))
+
+    def rows(*values):
+        # Rows made up for this test: category, id, scientific and Norwegian name, and collection time.
+        made = spark.createDataFrame(values, "category string, validScientificNameId string, validScientificName string, "
+                                     "preferredPopularName string, dateTimeCollected string")
+        made = made.withColumn("dateTimeCollected", F.col("dateTimeCollected").cast("timestamp_ntz"))
+        return made.select("*", *(F.lit(None).cast("string").alias(c) for c in obs.columns if c not in made.columns))
+
+    good, old = ("LC", "1", "Aa aa", "aa", "2001-05-01"), ("LC", "1", "Aa aa", "aa", "1980-05-01")
+    # Without a name and a mapping, but not kept.
+    unnamed = ("LC", "2", "Bb bb", None, "1989-12-31 23:59:59"), ("LC", "2", "Bb bb", None, None)
+    more = ("LC", None, None, "cc", "1990-01-01"), ("LC", "x", "Dd dd", "dd", "2002-01-01")
+    audit = enrich.validate_inputs(rows(good, good, old, *unnamed, *more), docs, names)
+    assert audit.asDict() == {"total": 7, "undated": 1, "kept": 4, "bad_categories": 0, "valid_ids": 2}
+    assert enrich.validate_inputs(rows(good).limit(0), docs, names).asDict() == dict.fromkeys(audit.asDict(), 0)
+    for wrong, message in [((good, ("LC", "2", "Bb bb", " ", "1990-01-01")), "mapping"), (more, "no valid species id"),
+                           ((good, (None, *old[1:])), "<null>")]:
+        with pytest.raises(ContractError, match=message):
+            enrich.validate_inputs(rows(*wrong), docs, names)
+
+
 def test_enrichment_job_stops_on_bad_category(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     obs, docs, crit, names = inputs(spark, folder)
