@@ -32,24 +32,24 @@ FIRST_ROW = ["Kategori", "Familie", "Orden", *(c for c, _ in REPORT_FLAGS)]
 
 
 def species_months(clean: DataFrame, species_col: str = "Navn") -> DataFrame:
-    """Observations counted per species, month and attribute set, with plain sums only.
+    """Observations counted per species, calendar month and attribute set, with sums and the first and last year.
 
+    However many years a table spans, a species has at most twelve rows per attribute set.
     Counts of several parts of a table can be added up, see :func:`merged_months`.
     """
-    return clean.groupBy(
-        species_col, *FIRST_ROW, "Verdi_M1941", F.year("Observert_dato").alias("_y"), F.month("Observert_dato").alias("_m"),
-    ).agg(
+    year = F.year("Observert_dato")
+    return clean.groupBy(species_col, *FIRST_ROW, "Verdi_M1941", F.month("Observert_dato").alias("_m")).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("Antall").alias("_sum"), F.count("Antall").alias("_counted"),
-        F.min("export_row").alias("_row"),
+        F.min("export_row").alias("_row"), F.min(year).alias("_y0"), F.max(year).alias("_y1"),
         F.count_if(F.col("Atferd") == "reproductive").alias("_r"),
         F.count_if(F.col("Atferd") == "possiblereproductive").alias("_p"),
     )
 
 
 def merged_months(months: DataFrame, species_col: str = "Navn") -> DataFrame:
-    """Stacked results of :func:`species_months`, added up to the counts of all their rows."""
-    sums = [F.sum(c).alias(c) for c in ("_n", "_sum", "_counted", "_r", "_p")]
-    return months.groupBy(species_col, *FIRST_ROW, "Verdi_M1941", "_y", "_m").agg(F.min("_row").alias("_row"), *sums)
+    """Stacked results of :func:`species_months`, added up to the counts of all their rows; further columns are summed."""
+    keys, spans = [species_col, *FIRST_ROW, "Verdi_M1941", "_m"], {"_row": F.min, "_y0": F.min, "_y1": F.max}
+    return months.groupBy(*keys).agg(*(spans.get(c, F.sum)(c).alias(c) for c in months.columns if c not in keys))
 
 
 def species_statistics(clean: DataFrame, species_col: str = "Navn") -> DataFrame:
@@ -67,7 +67,7 @@ def statistics_of_months(months: DataFrame, species_col: str = "Navn") -> DataFr
         F.coalesce(F.sum("_sum"), F.lit(0)).cast("long").alias("Individer"),
         (F.sum("_sum") / F.nullif(F.sum("_counted"), F.lit(0))).alias("Gj_snitt_individer"),
         F.min_by(F.struct(*FIRST_ROW), F.struct(*priority_key(key_col="_row"))).alias("_first"),
-        F.min("_y").alias("_y0"), F.max("_y").alias("_y1"), F.collect_set("_m").alias("_months"),
+        F.min("_y0").alias("_y0"), F.max("_y1").alias("_y1"), F.collect_set("_m").alias("_months"),
         F.sum("_r").alias("Reproduksjon"), F.sum("_p").alias("Mulig_reproduksjon"),
     ).select("*", "_first.*")
     return agg.select(

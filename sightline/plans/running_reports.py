@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 from sightline.operators import reports, seasonal
 
 
+def _stored_months(spark: SparkSession, state: str) -> DataFrame:
+    """The monthly counts of ``state``. Older states count each year on its own, which is then the first and last one."""
+    months = spark.read.parquet(f"{state}/months")
+    return months.withColumns({"_y0": F.col("_y"), "_y1": F.col("_y")}).drop("_y") if "_y" in months.columns else months
+
+
 def add_delivery(delivery: DataFrame, state: str, earlier: str | None = None) -> None:
     """Write to the new folder ``state`` the counts of ``delivery`` and of the ``earlier`` state together."""
-    months, days = reports.species_months(delivery), reports.daily_totals(delivery)
+    # ``_new`` counts the rows of this delivery alone.
+    months, days = reports.species_months(delivery).withColumn("_new", F.col("_n")), reports.daily_totals(delivery)
     if earlier:
         spark = delivery.sparkSession
-        months = reports.merged_months(months.unionByName(spark.read.parquet(f"{earlier}/months")))
+        months = reports.merged_months(months.unionByName(_stored_months(spark, earlier).withColumn("_new", F.lit(0).cast("long"))))
         days = days.unionByName(spark.read.parquet(f"{earlier}/days")).groupBy("date", "year").agg(
             *(F.sum(c).alias(c) for c in ("daily_obs_count", "daily_ind_count"))).select(*days.columns)
     months.write.parquet(f"{state}/months")
@@ -28,7 +35,7 @@ def add_delivery(delivery: DataFrame, state: str, earlier: str | None = None) ->
 
 def species_statistics(spark: SparkSession, state: str) -> DataFrame:
     """The statistics of every species over all deliveries up to ``state``."""
-    return reports.statistics_of_months(spark.read.parquet(f"{state}/months"))
+    return reports.statistics_of_months(_stored_months(spark, state))
 
 
 def daily_totals(spark: SparkSession, state: str) -> DataFrame:
@@ -51,7 +58,8 @@ def report_deliveries(spark: SparkSession, deliveries: list[tuple[int, DataFrame
     for number, delivery in deliveries:
         earlier, state = state, f"{output}/state-{number}"
         add_delivery(delivery, state, earlier)
-        arrived = delivery.groupBy(F.col("Navn").alias("arrived")).agg(F.count(F.lit(1)).alias("new_observations"))
+        arrived = _stored_months(spark, state).where("_new > 0").groupBy(F.col("Navn").alias("arrived")).agg(
+            F.sum("_new").alias("new_observations"))
         current = species_statistics(spark, state)
         rows.append(current.join(arrived, F.col("Navn").eqNullSafe(F.col("arrived"))).select(
             F.lit(number).alias("delivery"), "Navn", "new_observations", *(c for c in current.columns if c != "Navn")))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime
 import os
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.operators import reports, seasonal
@@ -64,6 +66,7 @@ def test_running_reports_equal_reports_over_all_deliveries(spark, data_root, scr
     clean = q.clean_table(spark, os.path.join(data_root, "sf0.001"))
     parts = [(n, clean.where(F.col("export_row") % 3 == n)) for n in (2, 0, 1)]
     got = running_reports.report_deliveries(spark, parts, scratch)
+    assert all("/state-" in file for file in got.inputFiles())  # no delivery is read again for the report
     columns = [c for c in got.columns if c not in ("delivery", "new_observations")]
 
     def rows(df):
@@ -84,6 +87,33 @@ def test_running_reports_equal_reports_over_all_deliveries(spark, data_root, scr
     assert not profile
 
 
+def test_monthly_counts_do_not_grow_with_the_years(spark):
+    dates = [datetime.date(year, month, 1) for year in range(1990, 2020) for month in (1, 6)] + [None]
+    rows = spark.createDataFrame([(i, name, date, i % 3 or None) for i, date in enumerate(dates) for name in ("ask", None)],
+                                 "export_row long, Navn string, Observert_dato date, Antall long")
+    clean = rows.select("*", *(F.lit(None).cast("string").alias(c) for c in CLEAN_COLUMNS if c not in rows.columns))
+    months = reports.species_months(clean)
+    assert months.count() == 6
+    parts = [reports.species_months(clean.where(F.col("export_row") % 2 == i)) for i in (0, 1)]
+    for counts in (months, reports.merged_months(parts[0].unionByName(parts[1]))):
+        found = reports.statistics_of_months(counts).select("Navn", "Observasjoner", "Individer", "Gj_snitt_individer", "Ar_periode").collect()
+        assert sorted(map(tuple, found), key=str) == [("ask", 61, 60, 1.5, "1990-2019"), (None, 61, 60, 1.5, "1990-2019")]
+
+
+def test_reports_go_on_from_a_state_that_counts_every_year(spark, data_root, scratch):
+    clean = q.clean_table(spark, os.path.join(data_root, "sf0.001"))
+    first, second = (clean.where(F.col("export_row") % 2 == i) for i in (0, 1))
+    years = [reports.species_months(first.where(F.year("Observert_dato") == y)).withColumn("_y", F.lit(y)).drop("_y0", "_y1")
+             for y in sorted(r[0] for r in first.select(F.year("Observert_dato")).distinct().collect())]
+    running_reports.add_delivery(first, f"{scratch}/new")
+    reduce(DataFrame.unionByName, years).write.parquet(f"{scratch}/old/months")
+    running_reports.daily_totals(spark, f"{scratch}/new").write.parquet(f"{scratch}/old/days")
+    running_reports.add_delivery(second, f"{scratch}/next", f"{scratch}/old")
+    for state, rows in (("old", first), ("next", clean)):
+        found, want = running_reports.species_statistics(spark, f"{scratch}/{state}"), reports.species_statistics(rows)
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, want.collect()))
+
+
 def test_refresh_takes_the_last_usable_answer(spark):
     def at(hour):
         return datetime.datetime(2026, 1, 1, hour)
