@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import os
 
 import pytest
@@ -156,6 +157,19 @@ def test_exports_bind_columns_by_name_and_keep_line_breaks(spark, scratch):
     assert [tuple(r) for r in staged.orderBy("export_row").select("export_row", "category", "locality").collect()] == [(0, "LC", "Oslo\nnord"), (1, "NT", "Bergen")]
 
 
+def test_header_lines_are_read_without_the_rest_of_the_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(export, "FILES_AT_ONCE", 2)
+    for name, text in {"b 1%.csv": "x,y\n1,2\n", "a.csv": "y,x\n", "å+c.csv": "x,y", "none.csv": ""}.items():
+        with open(os.path.join(scratch, name), "w") as file:
+            file.write(text)
+    # Made up for this test: a packed file that breaks off after a good beginning, so it can't be read to its end.
+    packed = gzip.compress(b"y,x\n" + b"".join(b"%d,%s\n" % (i, os.urandom(20).hex().encode()) for i in range(20_000)))
+    with open(os.path.join(scratch, "d.csv.gz"), "wb") as file:
+        file.write(packed[:len(packed) // 2])
+    groups = [[os.path.basename(file) for file in files] for files in export._by_header(spark, scratch)]
+    assert groups == [["a.csv", "d.csv.gz"], ["b 1%.csv", "å+c.csv"]]
+
+
 def test_merged_copies(spark):
     rows = [(1, "x", 1), (2, "x", 3), (3, "x", 3), (4, None, 1), (5, None, 1), (6, "", 1), (7, "", 1), (8, "X", 0)]
     found = export.merge_copies(spark.createDataFrame(rows, "export_row long, occurrenceId string, dateTimeRegistered int"))
