@@ -68,12 +68,11 @@ def _write_parts(rows: DataFrame, path: str, version: int, touched: DataFrame |
     spark, run = rows.sparkSession, uuid.uuid4().hex
     folder = f"{path}/rows/run={run}"
     rows.repartition(*PART).sortWithinPartitions(*PART, "export_row").write.option("maxRecordsPerFile", 0).partitionBy(*PART).parquet(folder)
-    empty = spark.createDataFrame([], "value_rank int, category_rank int, block long, n long")
-    found = rows.select(*PART).limit(1).count()
-    counts = spark.read.parquet(folder).groupBy(*PART).agg(F.count(F.lit(1)).alias("n")) if found else empty
+    # With their types given, the parts are counted the same way when no row was written.
+    counts = spark.read.schema("value_rank int, category_rank int, block long").parquet(folder).groupBy(*PART).agg(F.count(F.lit(1)).alias("n"))
     if touched is not None:
         counts = touched.join(counts, PART, "left").fillna(0, "n")
-    new = checkpointed(counts.select(F.lit(run).alias("run"), *(F.col(c).cast(t).alias(c) for c, t in empty.dtypes)))
+    new = checkpointed(counts.select(F.lit(run).alias("run"), *PART, "n"))
     listed = new if kept is None else new.unionByName(kept.select(*new.columns))
     listed.withColumn("version", F.lit(version)).coalesce(1).write.mode("append").parquet(f"{path}/parts")
     return new

@@ -15,7 +15,7 @@ from sightline.operators.quality import ContractError
 from sightline.operators.taxonomy import refreshed_snapshot
 from sightline.plans import queries as q
 from sightline.plans import running_reports, update
-from sightline.plans.enrich import CLEAN_COLUMNS, run_enrichment
+from sightline.plans.enrich import CLEAN_COLUMNS, clean_schema, run_enrichment
 from sightline.sources import tables
 
 
@@ -62,6 +62,23 @@ def test_update_enriches_a_delivery_once(spark, data_root, scratch, monkeypatch)
     assert first and not second
 
 
+def test_parts_are_written_from_one_pass_over_the_rows(spark, scratch):
+    passed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def category(row):
+        passed.add(1)
+        return ("CR", "LC", None)[row % 3]
+
+    rows = spark.range(60).select(F.col("id").alias("export_row"), *(
+        (category.asNondeterministic()("id") if c == "Kategori" else F.lit(None).cast(clean_schema()[c].dataType)).alias(c) for c in CLEAN_COLUMNS))
+    written = update._write_parts(update._parted(rows, 30), f"{scratch}/parts", 0)
+    assert passed.value == 60
+    assert sorted((r["block"], r["n"]) for r in written.collect()) == [(0, 10)] * 3 + [(1, 10)] * 3
+    assert update._write_parts(update._parted(rows, 30).limit(0), f"{scratch}/none", 0).collect() == []
+    assert update.updated_table(spark, f"{scratch}/none").count() == 0
+
+
 def test_running_reports_equal_reports_over_all_deliveries(spark, data_root, scratch):
     clean = q.clean_table(spark, os.path.join(data_root, "sf0.001"))
     parts = [(n, clean.where(F.col("export_row") % 3 == n)) for n in (2, 0, 1)]
