@@ -25,8 +25,8 @@ PART = ["value_rank", "category_rank", "block"]
 
 
 def _row_hash() -> Column:
-    """A hash of all clean columns that tells nulls from empty texts."""
-    return F.sha2(F.to_json(F.struct(*CLEAN_COLUMNS), {"ignoreNullFields": "false"}), 256)
+    """A hash of all clean columns that tells nulls from empty texts, as bytes."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*CLEAN_COLUMNS), {"ignoreNullFields": "false"}), 256))
 
 
 def _parted(clean: DataFrame, block_rows: int) -> DataFrame:
@@ -67,7 +67,9 @@ def _write_parts(rows: DataFrame, path: str, version: int, touched: DataFrame |
     """
     spark, run = rows.sparkSession, uuid.uuid4().hex
     folder = f"{path}/rows/run={run}"
-    rows.repartition(*PART).sortWithinPartitions(*PART, "export_row").write.option("maxRecordsPerFile", 0).partitionBy(*PART).parquet(folder)
+    # Stored parts hold hashes as text; as bytes, they take half the room in shuffles.
+    dealt = rows.repartition(*PART).withColumn("row_hash", F.lower(F.hex("row_hash")))
+    dealt.sortWithinPartitions(*PART, "export_row").write.option("maxRecordsPerFile", 0).partitionBy(*PART).parquet(folder)
     # With their types given, the parts are counted the same way when no row was written.
     counts = spark.read.schema("value_rank int, category_rank int, block long").parquet(folder).groupBy(*PART).agg(F.count(F.lit(1)).alias("n"))
     if touched is not None:
@@ -106,7 +108,8 @@ def update_clean_parts(observations: DataFrame, payloads: DataFrame, criteria: D
     def keyed(rows: DataFrame) -> DataFrame:
         return rows.select("export_row", F.struct("row_hash", F.struct(*PART).alias("part")).alias("row"))
 
-    old, new = (keyed(rows).withColumnRenamed("row", side) for rows, side in ((_stored_rows(spark, path, before), "old"), (clean, "new")))
+    stored = _stored_rows(spark, path, before).withColumn("row_hash", F.unhex("row_hash"))
+    old, new = (keyed(rows).withColumnRenamed("row", side) for rows, side in ((stored, "old"), (clean, "new")))
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
     changes = checkpointed(old.join(new, "export_row", "full_outer").where(~F.col("old.row_hash").eqNullSafe(F.col("new.row_hash")))
                            .select("export_row", change.alias("change"), F.array_compact(F.array("old.part", "new.part")).alias("parts")))

@@ -79,6 +79,18 @@ def test_parts_are_written_from_one_pass_over_the_rows(spark, scratch):
     assert update.updated_table(spark, f"{scratch}/none").count() == 0
 
 
+def test_hashes_are_shuffled_as_bytes_and_stored_as_text(spark, scratch):
+    rows = spark.range(4).select(F.col("id").alias("export_row"), *(
+        (F.when(F.col("id") > 1, F.lit("")) if c == "Navn" else F.lit(None)).cast(clean_schema()[c].dataType).alias(c) for c in CLEAN_COLUMNS))
+    parted = update._parted(rows, 2)
+    assert dict(parted.dtypes)["row_hash"] == "binary"
+    update._write_parts(parted, f"{scratch}/parts", 0)
+    text = F.sha2(F.to_json(F.struct(*CLEAN_COLUMNS), {"ignoreNullFields": "false"}), 256)
+    stored = spark.read.parquet(f"{scratch}/parts/rows").select("export_row", "row_hash").collect()
+    assert sorted(map(tuple, stored)) == sorted(map(tuple, rows.select("export_row", text).collect()))
+    assert len({r["row_hash"] for r in stored}) == 2
+
+
 def test_running_reports_equal_reports_over_all_deliveries(spark, data_root, scratch):
     clean = q.clean_table(spark, os.path.join(data_root, "sf0.001"))
     parts = [(n, clean.where(F.col("export_row") % 3 == n)) for n in (2, 0, 1)]
